@@ -30,7 +30,7 @@ class Feed:
             raw = {t: df.where(F.col("_category").isin(list(categories))) for t, df in raw.items()}
         self.raw = raw
         self.categories = categories
-        self._choices: list | None = None
+        self._choices: dict[str, list] = {}
         self._typed: dict[str, DataFrame] = {}
 
     @classmethod
@@ -41,20 +41,31 @@ class Feed:
         """The ``latest_batch`` relation of this history."""
         return snap.latest_batch(self.raw)
 
-    def choice_rows(self) -> list:
-        if self._choices is None:
-            rows = (self.batch_choices()
-                    .select("_category", "table_name", "_batch_id",
-                            F.unix_micros("_loaded_at").alias("micros"), "n_rows")
+    def table_choices(self, table: str) -> list[tuple[str, str, int, int]]:
+        """Chosen load per feed for one table: (feed, batch id, load instant in micros, rows).
+
+        Only the per-load counts of that table reach the driver (a few rows per
+        feed and batch), and the choice is made there.
+        """
+        if table not in self._choices:
+            rows = (snap.loads(self.raw[table])
+                    .select("_category", "_batch_id", F.unix_micros("_loaded_at").alias("micros"), "n_rows")
                     .collect())
-            self._choices = [tuple(r) for r in rows]
-        return self._choices
+            best: dict[str, tuple] = {}
+            for cat, batch, micros, n in rows:
+                key = (batch, micros)
+                if cat not in best or key > (best[cat][1], best[cat][2]):
+                    best[cat] = (cat, batch, micros, n)
+            self._choices[table] = sorted(best.values())
+        return self._choices[table]
 
-    def feeds(self) -> list[str]:
-        return sorted({r[0] for r in self.choice_rows()})
+    def feeds(self, tables=TABLES) -> list[str]:
+        return sorted({r[0] for t in tables for r in self.table_choices(t)})
 
     def missing_tables(self, tables=TABLES) -> list[tuple[str, str]]:
-        return sorted((r[0], r[1]) for r in self.choice_rows() if r[1] in tables and r[2] is None)
+        all_feeds = self.feeds()
+        return sorted((cat, t) for t in tables for cat in all_feeds
+                      if cat not in {r[0] for r in self.table_choices(t)})
 
     def require(self, tables=TABLES) -> None:
         missing = self.missing_tables(tables)
@@ -64,7 +75,7 @@ class Feed:
 
     def snapshot(self, table: str) -> DataFrame:
         """Raw rows of the chosen load of ``table`` for every feed that has one."""
-        chosen = [(r[0], r[2], r[3]) for r in self.choice_rows() if r[1] == table and r[2] is not None]
+        chosen = [(cat, batch, micros) for cat, batch, micros, _ in self.table_choices(table)]
         choice_df = None
         if len(chosen) > snap.LITERAL_FILTER_LIMIT:
             choice_df = (self.batch_choices().where(F.col("table_name") == table)
