@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transit_spark.feed import Feed
 from transit_spark.functions.clock import DEFAULT_ZONE
+from transit_spark.contracts import TABLES
 from transit_spark.operators import board as B
+from transit_spark.operators import geometry as G
+from transit_spark.operators import history as H
 from transit_spark.operators import network as N
+from transit_spark.operators import quality as Q
+from transit_spark.operators import requests as R
 from transit_spark.operators import schedule as S
 from transit_spark.operators import service as V
 from transit_spark.operators import snapshot as P
@@ -256,3 +261,62 @@ def unserved_stations(spark: SparkSession, root: str, day: dt.date = DAY) -> Dat
     feed = _feed(spark, root)
     served = V.served_stops(_plain_bands(feed), feed.dim_calendar, day)
     return V.unserved_stations(N.station_rollup(feed.dim_stops), served)
+
+
+# Quality and history ----------------------------------------------------------------------------
+
+def _snapshots(feed: Feed) -> dict[str, DataFrame]:
+    return {t: feed.snapshot(t) for t in TABLES}
+
+
+def cast_violations(spark: SparkSession, root: str) -> DataFrame:
+    return Q.cast_violations(read_all_raw(spark, root))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_keys(_snapshots(_feed(spark, root)))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    f = _feed(spark, root)
+    return Q.orphan_references(f.dim_routes, f.dim_stops, f.dim_calendar, f.dim_trips, f.fact_stop_times,
+                               f.fact_frequencies, f.dim_shapes)
+
+
+def band_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return Q.band_anomalies(_feed(spark, root).fact_frequencies)
+
+
+def trip_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return Q.trip_time_anomalies(_feed(spark, root).fact_stop_times)
+
+
+def feed_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_all_raw(spark, root)
+    return H.feed_version_diff(raw["trips"], raw["stop_times"], raw["frequencies"])
+
+
+def stop_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return H.stop_version_history(read_all_raw(spark, root)["stops"])
+
+
+def shape_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return G.shape_lengths(_feed(spark, root).dim_shapes)
+
+
+def trip_durations(spark: SparkSession, root: str) -> DataFrame:
+    return G.trip_durations(_feed(spark, root).fact_stop_times)
+
+
+# Request log ------------------------------------------------------------------------------------
+
+def service_clock(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    return R.service_clock(read_requests(spark, root), zone)
+
+
+def approx_busiest_stops(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_busiest_stops(read_requests(spark, root))
+
+
+def request_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return R.request_demand_forecast(read_requests(spark, root))
