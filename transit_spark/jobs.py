@@ -26,7 +26,11 @@ from transit_spark.operators import schedule as S
 from transit_spark.operators import service as V
 from transit_spark.operators import snapshot as P
 from transit_spark.operators.conform import CONFORMERS
-from transit_spark.sources.tables import read_all_raw, read_requests
+from transit_spark.plans import export as X
+from transit_spark.plans import warehouse as W
+from transit_spark.session import scratch_path
+from transit_spark.sources import archives as A
+from transit_spark.sources.tables import read_all_raw, read_archives, read_requests
 
 DAY = dt.date(2024, 6, 14)
 AS_OF = dt.datetime(2024, 6, 14, 7, 30, tzinfo=dt.timezone(dt.timedelta(hours=8)))
@@ -320,3 +324,60 @@ def approx_busiest_stops(spark: SparkSession, root: str) -> DataFrame:
 
 def request_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return R.request_demand_forecast(read_requests(spark, root))
+
+
+# Archives, ingestion and stored tables ----------------------------------------------------------
+
+def archive_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return A.archive_catalog(read_archives(spark, root))
+
+
+def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
+    archives = read_archives(spark, root)
+    return A.archive_unpack(A.archive_catalog(archives), archives)
+
+
+def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    archives = read_archives(spark, root)
+    return A.raw_csv_scan(A.archive_catalog(archives), archives)
+
+
+def align_to_contract(spark: SparkSession, root: str) -> DataFrame:
+    archives = read_archives(spark, root)
+    return A.align_to_contract(A.archive_catalog(archives), archives)
+
+
+def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landed archives into a new warehouse folder and return the load audit."""
+    warehouse = scratch_path(spark, "warehouse")
+    audit = W.ingest_archives(spark, read_archives(spark, root), warehouse)
+    return audit
+
+
+def conform_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Write the typed snapshot tables of every feed into a new warehouse folder."""
+    warehouse = scratch_path(spark, "warehouse")
+    return W.conform_feeds(spark, _feed(spark, root), warehouse)
+
+
+def build_serving(spark: SparkSession, root: str) -> DataFrame:
+    """Conform every feed, then rebuild and count its serving tables, in a new warehouse folder."""
+    warehouse = scratch_path(spark, "warehouse")
+    feed = _feed(spark, root)
+    W.conform_feeds(spark, feed, warehouse)
+    return W.build_serving(spark, warehouse, feed.feeds())
+
+
+def refresh_feeds(spark: SparkSession, root: str, categories: list[str] | None = None) -> DataFrame:
+    """Seed a new warehouse with the stored raw history, then refresh it from the landed archives."""
+    warehouse = scratch_path(spark, "warehouse")
+    W.copy_history(spark, root, warehouse)
+    return W.refresh_feeds(spark, read_archives(spark, root), warehouse, categories)
+
+
+def json_export(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    lines = N.line_summary(feed.dim_routes, feed.fact_stop_times)
+    stations = N.station_rollup(feed.dim_stops)
+    boards = B.bulk_boards(read_requests(spark, root), _bands(feed), feed.dim_calendar, stations)
+    return X.json_export(spark, lines, stations, boards, scratch_path(spark, "json-export"))
