@@ -10,6 +10,7 @@ time UTC+8).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,9 @@ from transit_spark.plans import export as X
 from transit_spark.plans import warehouse as W
 from transit_spark.session import scratch_path
 from transit_spark.sources import archives as A
-from transit_spark.sources.tables import read_all_raw, read_archives, read_requests
+from transit_spark.sources.tables import read_all_raw, read_archives, read_requests, table_path
+from transit_spark.streaming import jobs as T
+from transit_spark.streaming import sources as TS
 
 DAY = dt.date(2024, 6, 14)
 AS_OF = dt.datetime(2024, 6, 14, 7, 30, tzinfo=dt.timezone(dt.timedelta(hours=8)))
@@ -381,3 +384,40 @@ def json_export(spark: SparkSession, root: str) -> DataFrame:
     stations = N.station_rollup(feed.dim_stops)
     boards = B.bulk_boards(read_requests(spark, root), _bands(feed), feed.dim_calendar, stations)
     return X.json_export(spark, lines, stations, boards, scratch_path(spark, "json-export"))
+
+
+# Streams ----------------------------------------------------------------------------------------
+
+def request_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the request log through deduplication into a Parquet sink and read the sink back."""
+    work = scratch_path(spark, "request-dedup")
+    sink = os.path.join(work, "sink")
+    T.dedup_stream(TS.request_stream(spark, table_path(root, "board_requests")), sink,
+                   os.path.join(work, "checkpoint"))
+    return T.read_dedup_sink(spark, sink)
+
+
+def request_volume_windows(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "request-volume")
+    sink = os.path.join(work, "sink")
+    T.volume_stream(TS.request_stream(spark, table_path(root, "board_requests")), sink,
+                    os.path.join(work, "checkpoint"))
+    return T.read_volume_sink(spark, sink)
+
+
+def board_refresh_stream(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    work = scratch_path(spark, "board-stream")
+    sink = os.path.join(work, "sink")
+    feed = _feed(spark, root)
+    stations = N.station_rollup(feed.dim_stops)
+    T.board_stream(spark, TS.request_stream(spark, table_path(root, "board_requests")), _bands(feed),
+                   feed.dim_calendar, stations, sink, os.path.join(work, "checkpoint"), zone)
+    return T.read_board_sink(spark, sink)
+
+
+def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, "incremental-ingest")
+    audit = os.path.join(work, "audit")
+    T.ingest_stream(spark, TS.archive_row_stream(spark, table_path(root, "feed_archives")),
+                    os.path.join(work, "warehouse"), audit, os.path.join(work, "checkpoint"))
+    return T.read_ingest_audit(spark, audit)
