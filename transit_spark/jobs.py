@@ -19,6 +19,7 @@ from transit_spark.functions.clock import DEFAULT_ZONE
 from transit_spark.contracts import TABLES
 from transit_spark.operators import board as B
 from transit_spark.operators import geometry as G
+from transit_spark.operators import graph as GR
 from transit_spark.operators import history as H
 from transit_spark.operators import network as N
 from transit_spark.operators import quality as Q
@@ -421,3 +422,20 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     T.ingest_stream(spark, TS.archive_row_stream(spark, table_path(root, "feed_archives")),
                     os.path.join(work, "warehouse"), audit, os.path.join(work, "checkpoint"))
     return T.read_ingest_audit(spark, audit)
+
+
+# Network graph ----------------------------------------------------------------------------------
+
+def network_components(spark: SparkSession, root: str) -> DataFrame:
+    return GR.network_components(_feed(spark, root).fact_stop_times)
+
+
+def hop_distance(spark: SparkSession, root: str, category: str = CATEGORY, source: str = STOP_ID) -> DataFrame:
+    return GR.hop_distance(_feed(spark, root).fact_stop_times, category, source)
+
+
+def earliest_arrival(spark: SparkSession, root: str, category: str = CATEGORY, source: str = STOP_ID,
+                     as_of: dt.datetime = AS_OF, zone: str = DEFAULT_ZONE) -> DataFrame:
+    feed = _feed(spark, root)
+    return GR.earliest_arrival(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times, feed.dim_calendar,
+                               category, source, as_of, zone)
