@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from transit_spark.session import path_exists
 from transit_spark.sources.tables import ARCHIVE_SCHEMA, REQUEST_SCHEMA
 
+# The schema the binaryFile source requires.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 
 def _file_glob(spark: SparkSession, path: str) -> str:
     # The file stream source lists a folder or a glob; a single file is given
@@ -37,8 +46,8 @@ def archive_row_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """ZIP archives landing as files anywhere under ``landing_root`` (``<category>/<batch_id>.zip``)."""
-    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", "*.zip")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_root)
+    return reader.load(landing_root).withColumnRenamed("modificationTime", "modification_time")
