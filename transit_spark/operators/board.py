@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from transit_spark.functions.clock import (DEFAULT_ZONE, format_hhmm, format_hhmmss, local_parts,
                                            minutes_away)
 from transit_spark.operators.network import station_names
-from transit_spark.operators.schedule import TRIP_KEY, run_index_range, stop_bands, weekday_flag
+from transit_spark.operators.schedule import headway_guard, stop_bands, weekday_flag
 
 c = F.col
 
@@ -79,12 +79,31 @@ def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> D
               .select("_category", "service_date", "service_id"))
     wanted = keys.join(active, ["_category", "service_date"])
     cand = wanted.join(bands, ["_category", "stop_id", "service_id"])
-    first = F.ceil((c("now_seconds") - c("offset_seconds") - c("start_seconds")) / c("headway_secs"))
-    runs = cand.select(
+    s, e, h, off = c("start_seconds"), c("end_seconds"), c("headway_secs"), c("offset_seconds")
+    n_first = F.greatest(F.lit(0).cast("long"), F.ceil((c("now_seconds") - off - s) / h).cast("long"))
+    n_max = F.floor((e - s) / h).cast("long")
+    guarded = cand.withColumn(
+        "_n0", F.when(h <= 0, headway_guard(h, c("trip_id")))
+        .when(s.isNotNull() & e.isNotNull() & h.isNotNull() & (e >= s), n_first))
+    live = guarded.where(c("_n0").isNotNull() & (c("_n0") <= n_max)) \
+        .withColumn("_first", s.cast("long") + c("_n0") * h + off)
+    # Pruning bound: the k-th smallest first departure among a key's rows. The
+    # k rows with the earliest first departures already give k candidates no
+    # later than it, so no row starting later, and no run after it, can make
+    # the board; rows tied at the bound are kept so tie-breaking stays exact.
+    by_first = Window.partitionBy(*KEY).orderBy("_first")
+    whole_key = Window.partitionBy(*KEY)
+    # With fewer than k rows there is no bound: every row may give several runs.
+    bounded = (live.withColumn("_pos", F.row_number().over(by_first))
+               .withColumn("_rows", F.count(F.lit(1)).over(whole_key))
+               .withColumn("_bound", F.when(c("_rows") >= c("k"),
+                                            F.max(F.when(c("_pos") <= c("k"), c("_first"))).over(whole_key)))
+               .where(c("_bound").isNull() | (c("_first") <= c("_bound"))))
+    last = F.least(n_max, c("_n0") + c("k") - 1, F.floor((c("_bound") - off - s) / h).cast("long"))
+    runs = bounded.select(
         *KEY, "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
         "short_name", "long_name", "color", "start_seconds", "headway_secs", "offset_seconds",
-        F.explode(run_index_range(c("start_seconds"), c("end_seconds"), c("headway_secs"), c("trip_id"),
-                                  low=first, high=F.greatest(first, F.lit(0)) + c("k") - 1)).alias("n"))
+        F.explode(F.sequence(c("_n0"), F.greatest(last, c("_n0")))).alias("n"))
     dated = runs.withColumn(
         "predicted_seconds",
         c("start_seconds").cast("long") + c("n") * c("headway_secs") + c("offset_seconds")
