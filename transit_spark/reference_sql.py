@@ -292,4 +292,174 @@ def reference_queries() -> dict[str, str]:
     }
     for table, sql in CONFORM_SQL.items():
         out[f"conform_{table}"] = sql
+    out.update(more_reference_queries())
     return out
+
+_INT = "regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL"
+_DOUBLE = "regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+_BOOL = "lower({c}) IN ('true', 'false', '1', '0')"
+_DATE = "regexp_full_match({c}, '[0-9]{{8}}') AND try_strptime({c}, '%Y%m%d') IS NOT NULL"
+_CLOCK = ("regexp_full_match({c}, '[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+') AND TRY_CAST(split_part({c}, ':', 1) AS INTEGER)"
+          " IS NOT NULL AND TRY_CAST(split_part({c}, ':', 2) AS INTEGER) IS NOT NULL"
+          " AND TRY_CAST(split_part({c}, ':', 3) AS INTEGER) IS NOT NULL")
+_KIND = {"int": _INT, "double": _DOUBLE, "boolean": _BOOL, "date": _DATE, "clock": _CLOCK}
+_TYPED = {
+    "routes": [("route_type", "int")],
+    "stops": [("stop_lat", "double"), ("stop_lon", "double"), ("isOKU", "boolean")],
+    "calendar": [(d, "boolean") for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
+                                          "sunday")] + [("start_date", "date"), ("end_date", "date")],
+    "trips": [("direction_id", "int")],
+    "stop_times": [("direction_id", "int"), ("stop_sequence", "int"), ("arrival_time", "clock"),
+                   ("departure_time", "clock")],
+    "frequencies": [("headway_secs", "int"), ("start_time", "clock"), ("end_time", "clock")],
+    "shapes": [("shape_pt_lat", "double"), ("shape_pt_lon", "double"), ("shape_pt_sequence", "int")],
+}
+
+CAST_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT _category, _batch_id, '{t}' AS table_name, '{col}' AS column_name, {col} AS value, count(*) AS n_rows "
+    f"FROM raw_{t} WHERE {col} IS NOT NULL AND NOT coalesce({_KIND[kind].format(c=col)}, false) GROUP BY ALL"
+    for t, cols in _TYPED.items() for col, kind in cols)
+
+_DUP_KEYS = {"agency": ["agency_id"], "routes": ["route_id"], "stops": ["stop_id", "route_id"],
+             "trips": ["trip_id"], "stop_times": ["trip_id", "stop_sequence"], "calendar": ["service_id"],
+             "frequencies": ["trip_id", "start_time"], "shapes": ["shape_id", "shape_pt_sequence"]}
+_DATA_COLS = {
+    "agency": "agency_id, agency_name, agency_url, agency_timezone, agency_phone, agency_lang",
+    "routes": "route_id, agency_id, route_short_name, route_long_name, route_desc, route_type, route_color, "
+              "route_text_color, category, status",
+    "stops": "stop_id, stop_name, stop_lat, stop_lon, category, route_id, geometry, isOKU, status, search",
+    "trips": "route_id, service_id, trip_id, trip_headsign, direction_id, shape_id",
+    "stop_times": "route_id, direction_id, trip_id, arrival_time, departure_time, stop_id, stop_sequence",
+    "calendar": "service_id, monday, tuesday, wednesday, thursday, friday, saturday, sunday, start_date, end_date",
+    "frequencies": "trip_id, start_time, end_time, headway_secs",
+    "shapes": "shape_id, shape_pt_lon, shape_pt_lat, shape_pt_sequence",
+}
+DUPLICATE_KEYS_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT _category, '{t}' AS table_name, concat_ws('|', {', '.join(f'coalesce({k}, {chr(39)}{chr(39)})' for k in keys)})"
+    f" AS key_value, count(*) AS n_rows, count(DISTINCT struct_pack({', '.join(f'{x} := {x}' for x in _DATA_COLS[t].split(', '))})) = 1"
+    f" AS identical FROM snap_{t} GROUP BY 1, 3 HAVING count(*) >= 2"
+    for t, keys in _DUP_KEYS.items())
+
+ORPHAN_REFERENCES_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT r._category, '{check}' AS check, r.{col} AS value, count(*) AS n_rows FROM {src} r "
+    f"WHERE r.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dst} d WHERE d._category = r._category "
+    f"AND d.{dcol} = r.{col}) GROUP BY ALL"
+    for check, src, col, dst, dcol in [
+        ("stop_time_trip", "fact_stop_times", "trip_id", "dim_trips", "trip_id"),
+        ("stop_time_stop", "fact_stop_times", "stop_id", "dim_stops", "stop_id"),
+        ("stop_time_line", "fact_stop_times", "route_id", "dim_routes", "short_name"),
+        ("trip_route", "dim_trips", "route_id", "dim_routes", "route_id"),
+        ("trip_service", "dim_trips", "service_id", "dim_calendar", "service_id"),
+        ("trip_shape", "dim_trips", "shape_id", "dim_shapes", "shape_id"),
+        ("frequency_trip", "fact_frequencies", "trip_id", "dim_trips", "trip_id")])
+
+TRIP_DURATIONS_SQL = TYPED_TABLES_SQL + """
+SELECT _category, trip_id, count(*) AS n_stop_rows, min(arrival_seconds) AS first_arrival,
+  max(arrival_seconds) AS last_arrival, max(arrival_seconds) - min(arrival_seconds) AS duration_seconds
+FROM fact_stop_times WHERE trip_id IS NOT NULL GROUP BY ALL"""
+
+SERVICE_CLOCK_SQL = """
+SELECT request_id, requested_at,
+  CAST(DATE '1970-01-01' + CAST((epoch_us(requested_at) // 1000000 + 28800) // 86400 AS INTEGER) AS DATE) AS local_date,
+  CAST((((epoch_us(requested_at) // 1000000 + 28800) // 86400) + 3) % 7 AS INTEGER) AS weekday,
+  CAST((epoch_us(requested_at) // 1000000 + 28800) % 86400 AS INTEGER) AS local_seconds
+FROM board_requests"""
+
+STOP_VERSION_HISTORY_SQL = """
+WITH latest AS (SELECT _category, max(_batch_id) AS b FROM raw_stops GROUP BY 1)
+SELECT s._category, s.stop_id, min(s._batch_id) AS first_batch, max(s._batch_id) AS last_batch,
+  count(DISTINCT s._batch_id) AS n_batches, list_sort(list(DISTINCT s.stop_name)) AS names,
+  bool_or(s._batch_id = l.b) AS in_latest
+FROM raw_stops s JOIN latest l ON l._category = s._category WHERE s.stop_id IS NOT NULL GROUP BY ALL"""
+
+REQUEST_DEDUP_SQL = """SELECT DISTINCT request_id, category, stop_id, requested_at, max_rows, channel FROM board_requests"""
+
+REQUEST_VOLUME_WINDOWS_SQL = """
+SELECT category, stop_id, to_timestamp((epoch_us(requested_at) // 900000000) * 900) AS window_start,
+  count(DISTINCT request_id) AS n_requests
+FROM board_requests GROUP BY ALL"""
+
+APPROX_BUSIEST_STOPS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, category, stop_id FROM board_requests WHERE category IS NOT NULL),
+c AS (SELECT category, stop_id, count(*) AS n FROM r GROUP BY ALL),
+t AS (SELECT category, sum(n) AS total FROM c GROUP BY ALL)
+SELECT c.category, c.stop_id, c.n AS n_requests_approx FROM c JOIN t USING (category) WHERE c.n >= 0.01 * t.total"""
+
+ARCHIVE_CATALOG_SQL = """
+WITH a AS (SELECT regexp_extract(path, '/([^/]+)/([^/]+)\\.zip$', 1) AS _category,
+  regexp_extract(path, '/([^/]+)/([^/]+)\\.zip$', 2) AS _batch_id, path, length AS bytes FROM feed_archives),
+k AS (SELECT * FROM a WHERE _batch_id <> '' AND _batch_id <> 'latest')
+SELECT _category, _batch_id, path, bytes, _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS is_latest FROM k"""
+
+SHAPE_LENGTHS_SQL = TYPED_TABLES_SQL + """,
+pts AS (SELECT DISTINCT _category, shape_id, pt_sequence, lat, lon FROM dim_shapes
+  WHERE pt_sequence IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+legs AS (SELECT _category, shape_id, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM pts
+  WINDOW w AS (PARTITION BY _category, shape_id ORDER BY pt_sequence)),
+len AS (SELECT _category, shape_id, coalesce(sum(2 * 6371.0088 * asin(least(1.0, sqrt(
+  pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))))), 0.0)
+  AS l FROM legs GROUP BY ALL),
+clash AS (SELECT _category, shape_id FROM pts GROUP BY _category, shape_id, pt_sequence HAVING count(*) > 1),
+bad AS (SELECT DISTINCT _category, shape_id FROM dim_shapes WHERE pt_sequence IS NULL OR lat IS NULL OR lon IS NULL)
+SELECT s._category, s.shape_id, count(*) AS n_points,
+  CASE WHEN EXISTS (SELECT 1 FROM clash x WHERE x._category = s._category AND x.shape_id = s.shape_id)
+    OR EXISTS (SELECT 1 FROM bad b WHERE b._category = s._category AND b.shape_id = s.shape_id) THEN NULL
+  ELSE coalesce(any_value(len.l), 0.0) END AS length_km
+FROM dim_shapes s LEFT JOIN len ON len._category = s._category AND len.shape_id = s.shape_id GROUP BY s._category, s.shape_id"""
+
+TRIP_TIME_ANOMALIES_SQL = TYPED_TABLES_SQL + """,
+st AS (SELECT * FROM fact_stop_times WHERE trip_id IS NOT NULL),
+a AS (
+  SELECT _category, trip_id, 'null_time' AS anomaly, count(*) AS n FROM st WHERE arrival_seconds IS NULL GROUP BY ALL
+  UNION ALL
+  SELECT _category, trip_id, 'repeated_sequence', sum(n - 1) FROM (SELECT _category, trip_id, stop_sequence, count(*) AS n
+    FROM st GROUP BY ALL) GROUP BY ALL
+  UNION ALL
+  SELECT s._category, s.trip_id, 'time_decreases', count(*) FROM st s WHERE s.stop_sequence IS NOT NULL
+    AND s.arrival_seconds < (SELECT max(p.arrival_seconds) FROM st p WHERE p._category = s._category
+      AND p.trip_id = s.trip_id AND p.stop_sequence < s.stop_sequence) GROUP BY ALL
+  UNION ALL
+  SELECT _category, trip_id, 'departs_before_arrival', count(*) FROM st WHERE departure_seconds < arrival_seconds GROUP BY ALL)
+SELECT _category, trip_id, anomaly, CAST(n AS BIGINT) AS n FROM a WHERE n > 0"""
+
+BAND_ANOMALIES_SQL = TYPED_TABLES_SQL + """,
+f AS (SELECT * FROM fact_frequencies WHERE trip_id IS NOT NULL),
+v AS (SELECT DISTINCT _category, trip_id, start_seconds AS s, end_seconds AS e, headway_secs AS h FROM f
+  WHERE start_seconds IS NOT NULL AND end_seconds IS NOT NULL AND headway_secs IS NOT NULL
+    AND end_seconds >= start_seconds AND headway_secs > 0),
+a AS (
+  SELECT _category, trip_id, 'null_field' AS anomaly, count(*) AS n FROM f
+    WHERE start_seconds IS NULL OR end_seconds IS NULL OR headway_secs IS NULL GROUP BY ALL
+  UNION ALL
+  SELECT _category, trip_id, 'reversed', count(*) FROM f WHERE end_seconds < start_seconds GROUP BY ALL
+  UNION ALL
+  SELECT _category, trip_id, 'bad_headway', count(*) FROM f WHERE headway_secs <= 0 GROUP BY ALL
+  UNION ALL
+  SELECT _category, trip_id, 'repeated', sum(n - 1) FROM (SELECT _category, trip_id, start_time, end_time, headway_secs,
+    start_seconds, end_seconds, count(*) AS n FROM f GROUP BY ALL) GROUP BY ALL
+  UNION ALL
+  SELECT x._category, x.trip_id, 'touching', count(*) FROM v x JOIN v y ON x._category = y._category
+    AND x.trip_id = y.trip_id AND x.e = y.s AND NOT (x.s = y.s AND x.e = y.e AND x.h = y.h) GROUP BY ALL
+  UNION ALL
+  SELECT x._category, x.trip_id, 'overlap', count(*) FROM v x JOIN v y ON x._category = y._category
+    AND x.trip_id = y.trip_id AND (x.s, x.e, x.h) < (y.s, y.e, y.h) AND least(x.e, y.e) > greatest(x.s, y.s)
+    GROUP BY ALL)
+SELECT _category, trip_id, anomaly, CAST(n AS BIGINT) AS n FROM a WHERE n > 0"""
+
+
+def more_reference_queries() -> dict[str, str]:
+    return {
+        "cast_violations": CAST_VIOLATIONS_SQL,
+        "duplicate_keys": DUPLICATE_KEYS_SQL,
+        "orphan_references": ORPHAN_REFERENCES_SQL,
+        "trip_durations": TRIP_DURATIONS_SQL,
+        "service_clock": SERVICE_CLOCK_SQL,
+        "stop_version_history": STOP_VERSION_HISTORY_SQL,
+        "request_dedup": REQUEST_DEDUP_SQL,
+        "request_volume_windows": REQUEST_VOLUME_WINDOWS_SQL,
+        "approx_busiest_stops": APPROX_BUSIEST_STOPS_SQL,
+        "archive_catalog": ARCHIVE_CATALOG_SQL,
+        "shape_lengths": SHAPE_LENGTHS_SQL,
+        "trip_time_anomalies": TRIP_TIME_ANOMALIES_SQL,
+        "band_anomalies": BAND_ANOMALIES_SQL,
+    }
