@@ -77,7 +77,7 @@ def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> D
               .where(weekday_flag(c("service_date")) & (c("start_date") <= c("service_date"))
                      & (c("end_date") >= c("service_date")))
               .select("_category", "service_date", "service_id"))
-    wanted = keys.join(active, ["_category", "service_date"])
+    wanted = keys.where(c("k") > 0).join(active, ["_category", "service_date"])
     cand = wanted.join(bands, ["_category", "stop_id", "service_id"])
     s, e, h, off = c("start_seconds"), c("end_seconds"), c("headway_secs"), c("offset_seconds")
     n_first = F.greatest(F.lit(0).cast("long"), F.ceil((c("now_seconds") - off - s) / h).cast("long"))
