@@ -13,6 +13,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transit_spark.feed import Feed
 from transit_spark.functions.clock import DEFAULT_ZONE
@@ -53,6 +54,11 @@ def _bands(feed: Feed) -> DataFrame:
     return B.line_stop_bands(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times, feed.dim_routes)
 
 
+def _bands_at(feed: Feed, category: str, stop_id: str) -> DataFrame:
+    return B.line_stop_bands_at(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times, feed.dim_routes,
+                                category, stop_id)
+
+
 def _plain_bands(feed: Feed) -> DataFrame:
     return S.stop_bands(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times)
 
@@ -195,8 +201,8 @@ def next_departures(spark: SparkSession, root: str, category: str = CATEGORY, st
                     as_of: dt.datetime = AS_OF, limit: int = B.DEFAULT_LIMIT,
                     zone: str = DEFAULT_ZONE) -> DataFrame:
     feed = _feed(spark, root)
-    return B.next_departures(spark, _bands(feed), feed.dim_calendar, category, stop_id, as_of,
-                             B.check_limit(limit), zone)
+    return B.next_departures(spark, _bands_at(feed, category, stop_id), feed.dim_calendar, category, stop_id,
+                             as_of, B.check_limit(limit), zone)
 
 
 def next_departures_bulk(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -209,9 +215,10 @@ def station_board(spark: SparkSession, root: str, category: str = CATEGORY, stop
                   as_of: dt.datetime = AS_OF, limit: int = B.DEFAULT_LIMIT,
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     feed = _feed(spark, root)
-    stations = N.station_rollup(feed.dim_stops)
-    return B.station_board(spark, _bands(feed), feed.dim_calendar, stations, category, stop_id, as_of,
-                           B.check_limit(limit), zone)
+    stops = feed.dim_stops.where((F.col("_category") == category) & (F.col("stop_id") == stop_id))
+    stations = N.station_rollup(stops)
+    return B.station_board(spark, _bands_at(feed, category, stop_id), feed.dim_calendar, stations, category,
+                           stop_id, as_of, B.check_limit(limit), zone)
 
 
 def bulk_boards(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -65,6 +65,21 @@ def line_stop_bands(frequencies: DataFrame, trips: DataFrame, stop_times: DataFr
         .where(c("offset_seconds").isNotNull())
 
 
+def line_stop_bands_at(frequencies: DataFrame, trips: DataFrame, stop_times: DataFrame, routes: DataFrame,
+                       category: str, stop_id: str) -> DataFrame:
+    """The compact schedule of one stop: only trips visiting it are read past their visits there.
+
+    Literal feed and stop filters reach the Parquet scans; trip origins are
+    computed over the visits of the trips that pass the stop, not the whole feed.
+    """
+    in_feed = c("_category") == category
+    st = stop_times.where(in_feed)
+    visiting = st.where(c("stop_id") == stop_id).select("_category", "trip_id").distinct()
+    patterns = st.join(visiting, ["_category", "trip_id"], "left_semi")
+    bands = line_stop_bands(frequencies.where(in_feed), trips.where(in_feed), patterns, routes.where(in_feed))
+    return bands.where(c("stop_id") == stop_id)
+
+
 def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> DataFrame:
     """Ranked next departures for each distinct board key.
 
