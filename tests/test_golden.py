@@ -133,6 +133,8 @@ def test_bulk_equals_single(spark, parts):
            (0, "demo", BOARDS[0][0], BOARDS[0][1].replace(tzinfo=MYT), None, "web")],
         "request_id long, category string, stop_id string, requested_at timestamp, max_rows int, channel string")
     boards = {r.request_id: r for r in B.bulk_boards(requests, bands, calendar, stations).collect()}
+    timeline = {r.request_id: r for r in B.bulk_boards(requests, bands, calendar, stations, hot_threshold=0).collect()}
+    assert boards == timeline
     assert len(boards) == len(BOARDS) + 3
     for i, (stop, local, expected) in enumerate(BOARDS):
         assert boards[i].status == "ok"

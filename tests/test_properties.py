@@ -62,8 +62,8 @@ def brute_force_board(trips, stop_times, bands, stop, day_active, now, k, lines)
     return [(c[0], c[2], c[3]) for c in cands[:k]]
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_bounded_boards_equal_full_expansion(spark, seed):
+@pytest.mark.parametrize("seed, hot_threshold", [(1, 32), (2, 32), (3, 32), (1, 0), (2, 0), (4, 0), (5, 3)])
+def test_bounded_boards_equal_full_expansion(spark, seed, hot_threshold):
     rng = random.Random(seed)
     trips, stop_times, bands = random_feed(rng)
     trips_df = spark.createDataFrame(trips, "_category string, trip_id string, route_id string, service_id string, "
@@ -96,7 +96,7 @@ def test_bounded_boards_equal_full_expansion(spark, seed):
     req_df = spark.createDataFrame(requests, "request_id long, category string, stop_id string, "
                                              "requested_at timestamp, max_rows int, channel string")
     got = {}
-    for r in B.next_departures_bulk(req_df, bands_df, calendar, stations).collect():
+    for r in B.next_departures_bulk(req_df, bands_df, calendar, stations, hot_threshold=hot_threshold).collect():
         got.setdefault(r.request_id, []).append((r.rank, r.predicted_seconds, r.trip_id, r.stop_sequence))
     for rid, want in expected.items():
         rows = sorted(got.get(rid, []))

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from transit_spark.functions.clock import (DEFAULT_ZONE, format_hhmm, format_hhmmss, local_parts,
                                            minutes_away)
 from transit_spark.operators.network import station_names
-from transit_spark.operators.schedule import headway_guard, stop_bands, weekday_flag
+from transit_spark.operators.schedule import headway_guard, run_index_range, stop_bands, weekday_flag
 
 c = F.col
 
@@ -80,19 +80,45 @@ def line_stop_bands_at(frequencies: DataFrame, trips: DataFrame, stop_times: Dat
     return bands.where(c("stop_id") == stop_id)
 
 
-def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> DataFrame:
+HOT_KEYS_PER_STOP_DAY = 32
+
+OUTPUT_FIELDS = ["trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
+                 "predicted_seconds", "short_name", "long_name", "color"]
+
+
+def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame,
+                    hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
     """Ranked next departures for each distinct board key.
 
     ``keys`` has the columns of :data:`KEY`. Calendar rows are matched per
     service date, so a service listed twice doubles its candidates, as in the
-    plain departures-in-service join.
+    plain departures-in-service join. A stop and service date asked for by
+    more than ``hot_threshold`` keys is answered from an indexed timeline of
+    that day's departures (work grows with departures plus requests); other
+    keys are answered from bounded per-key candidates. Both give the same board.
     """
-    days = keys.select("_category", "service_date").distinct()
+    wanted = keys.where(c("k") > 0)
+    days = wanted.select("_category", "service_date").distinct()
     active = (days.join(calendar, "_category")
               .where(weekday_flag(c("service_date")) & (c("start_date") <= c("service_date"))
                      & (c("end_date") >= c("service_date")))
               .select("_category", "service_date", "service_id"))
-    wanted = keys.where(c("k") > 0).join(active, ["_category", "service_date"])
+    stop_day = ["_category", "stop_id", "service_date"]
+    hot = (wanted.groupBy(*stop_day).agg(F.count(F.lit(1)).alias("_n"))
+           .where(c("_n") > F.lit(hot_threshold)).select(*stop_day))
+    cold_keys = wanted.join(hot, stop_day, "left_anti")
+    hot_keys = wanted.join(hot, stop_day, "left_semi")
+    return _ranked_by_candidates(cold_keys, bands, active).unionByName(
+        _ranked_by_timeline(hot_keys, hot, bands, active))
+
+
+def _finish(rows: DataFrame) -> DataFrame:
+    return rows.select(*KEY, c("rank").cast("int").alias("rank"), *OUTPUT_FIELDS,
+                       minutes_away(c("predicted_seconds"), c("now_seconds")).alias("minutes_away"))
+
+
+def _ranked_by_candidates(keys: DataFrame, bands: DataFrame, active: DataFrame) -> DataFrame:
+    wanted = keys.join(active, ["_category", "service_date"])
     cand = wanted.join(bands, ["_category", "stop_id", "service_id"])
     s, e, h, off = c("start_seconds"), c("end_seconds"), c("headway_secs"), c("offset_seconds")
     n_first = F.greatest(F.lit(0).cast("long"), F.ceil((c("now_seconds") - off - s) / h).cast("long"))
@@ -106,9 +132,9 @@ def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> D
     # k rows with the earliest first departures already give k candidates no
     # later than it, so no row starting later, and no run after it, can make
     # the board; rows tied at the bound are kept so tie-breaking stays exact.
+    # With fewer than k rows there is no bound: every row may give several runs.
     by_first = Window.partitionBy(*KEY).orderBy("_first")
     whole_key = Window.partitionBy(*KEY)
-    # With fewer than k rows there is no bound: every row may give several runs.
     bounded = (live.withColumn("_pos", F.row_number().over(by_first))
                .withColumn("_rows", F.count(F.lit(1)).over(whole_key))
                .withColumn("_bound", F.when(c("_rows") >= c("k"),
@@ -125,10 +151,43 @@ def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame) -> D
     ).where(c("predicted_seconds") >= c("now_seconds"))
     w = Window.partitionBy(*KEY).orderBy(*[c(x).asc_nulls_last() for x in RANK_ORDER])
     ranked = dated.withColumn("rank", F.row_number().over(w)).where(c("rank") <= c("k"))
-    return ranked.select(
-        *KEY, "rank", "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
-        "predicted_seconds", "short_name", "long_name", "color",
-        minutes_away(c("predicted_seconds"), c("now_seconds")).alias("minutes_away"))
+    return _finish(ranked)
+
+
+def _ranked_by_timeline(keys: DataFrame, stop_days: DataFrame, bands: DataFrame, active: DataFrame) -> DataFrame:
+    # Every departure of a hot stop-day, numbered in board order. Departures
+    # at or after ``now`` form a suffix of that order, so a board is the k
+    # entries starting after the departures that leave before ``now``.
+    stop_day = ["_category", "stop_id", "service_date"]
+    rows = stop_days.join(active, ["_category", "service_date"]).join(bands, ["_category", "stop_id", "service_id"])
+    runs = rows.select(
+        *stop_day, "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
+        "short_name", "long_name", "color", "start_seconds", "headway_secs", "offset_seconds",
+        F.explode(run_index_range(c("start_seconds"), c("end_seconds"), c("headway_secs"), c("trip_id")))
+        .alias("n"))
+    departures = runs.withColumn(
+        "predicted_seconds", c("start_seconds").cast("long") + c("n") * c("headway_secs") + c("offset_seconds"))
+    order = Window.partitionBy(*stop_day).orderBy(*[c(x).asc_nulls_last() for x in RANK_ORDER])
+    timeline = departures.select(*stop_day, *OUTPUT_FIELDS, F.row_number().over(order).alias("_idx"),
+                                 F.floor(c("predicted_seconds") / 60).cast("long").alias("_minute"))
+    # Departures before each minute of the day (requests fall in minutes 0 .. 1439).
+    bucket = F.least(F.greatest(c("_minute"), F.lit(-1)), F.lit(1440))
+    per_minute = timeline.groupBy(*stop_day, bucket.alias("_minute")).agg(F.count(F.lit(1)).alias("_m"))
+    dense = stop_days.select(*stop_day, F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(1440).cast("long")))
+                             .alias("_minute"))
+    before = Window.partitionBy(*stop_day).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = (dense.join(per_minute, stop_day + ["_minute"], "left")
+              .select(*stop_day, "_minute", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_before")))
+    keyed = keys.withColumn("_minute", F.floor(c("now_seconds") / 60).cast("long"))
+    same_minute = (keyed.join(timeline.select(*stop_day, "_minute", "predicted_seconds"), stop_day + ["_minute"])
+                   .where(c("predicted_seconds") < c("now_seconds"))
+                   .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_within")))
+    starts = (keyed.join(prefix, stop_day + ["_minute"])
+              .join(same_minute, KEY, "left")
+              .select(*KEY, (c("_before") + F.coalesce("_within", F.lit(0)) + 1).alias("_start")))
+    wanted = starts.select(*KEY, "_start", F.explode(F.sequence(F.lit(0), c("k") - 1)).alias("_j")) \
+        .select(*KEY, (c("_start") + c("_j")).alias("_idx"), (c("_j") + 1).alias("rank"))
+    return _finish(wanted.join(timeline, stop_day + ["_idx"]))
 
 
 def request_keys(requests: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -181,11 +240,12 @@ def classify_requests(requests: DataFrame, stations: DataFrame, zone: str = DEFA
 
 
 def next_departures_bulk(requests: DataFrame, bands: DataFrame, calendar: DataFrame,
-                         stations: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+                         stations: DataFrame, zone: str = DEFAULT_ZONE,
+                         hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
     """Ranked next departures for every servable distinct request, tagged with its request_id."""
     ok = classify_requests(requests, stations, zone).where(c("status") == "ok")
     keys = ok.select(*KEY).distinct()
-    ranked = ranked_for_keys(keys, bands, calendar)
+    ranked = ranked_for_keys(keys, bands, calendar, hot_threshold)
     return ok.select("request_id", *KEY).join(ranked, KEY).select(
         "request_id", "rank", "trip_id", "route_id", "direction_id", "headsign", "stop_sequence",
         "predicted_seconds", "minutes_away")
@@ -201,11 +261,11 @@ def _board_entries(ranked: DataFrame) -> DataFrame:
 
 
 def bulk_boards(requests: DataFrame, bands: DataFrame, calendar: DataFrame, stations: DataFrame,
-                zone: str = DEFAULT_ZONE) -> DataFrame:
+                zone: str = DEFAULT_ZONE, hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
     """One board per distinct request; non-servable requests carry their status and null board fields."""
     classified = classify_requests(requests, stations, zone)
     keys = classified.where(c("status") == "ok").select(*KEY).distinct()
-    boards = _board_entries(ranked_for_keys(keys, bands, calendar))
+    boards = _board_entries(ranked_for_keys(keys, bands, calendar, hot_threshold))
     ok = c("status") == "ok"
     empty = F.array().cast(T.ArrayType(BOARD_ENTRY))
     joined = classified.join(boards, KEY, "left")
