@@ -65,8 +65,7 @@ def test_unpack_keeps_root_members_of_known_tables(spark):
     members.update({"__MACOSX/._stops.txt": b"\x00\x05", "gtfs/": b"", "feed/stops.txt": "x\n", "feed_info.txt": "a\n"})
     df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip(members),
                               f"{ROOT}/nested/b1.zip": make_zip({f"feed/{k}": v for k, v in plain_members().items()})})
-    cat = A.archive_catalog(df)
-    rows = A.archive_unpack(cat, df).collect()
+    rows = A.archive_unpack(df).collect()
     assert sorted(r.table_name for r in rows) == sorted(MICRO_FEED)
     assert all(r._category == "demo" for r in rows)
     stops = [r for r in rows if r.table_name == "stops"][0]
@@ -76,7 +75,7 @@ def test_unpack_keeps_root_members_of_known_tables(spark):
 def test_csv_scan_handles_bom_crlf_quotes_and_nulls(spark):
     text = "﻿a,b,c\r\n1,\"x, \"\"y\"\"\",\r\n2,\"multi\r\nline\",\"\"\r\n"
     df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip({"agency.txt": text})})
-    rows = A.raw_csv_scan(A.archive_catalog(df), df).orderBy("line_no").collect()
+    rows = A.raw_csv_scan(df).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == [1, 2]
     assert rows[0].header == ["a", "b", "c"]
     assert rows[0].fields == ["1", 'x, "y"', None]
@@ -86,14 +85,14 @@ def test_csv_scan_handles_bom_crlf_quotes_and_nulls(spark):
 def test_csv_scan_rejects_ragged_record(spark):
     df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip({"agency.txt": "a,b\n1,2,3\n"})})
     with pytest.raises(Exception, match="agency.txt"):
-        A.raw_csv_scan(A.archive_catalog(df), df).collect()
+        A.raw_csv_scan(df).collect()
 
 
 def test_align_by_header_name_per_file(spark):
     plain = make_zip(plain_members())
     shuffled = make_zip({k: reorder(v) for k, v in plain_members().items()})
     df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": plain, f"{ROOT}/demo/b2.zip": shuffled})
-    rows = A.align_to_contract(A.archive_catalog(df), df).where(F.col("table_name") == "routes").collect()
+    rows = A.align_to_contract(df).where(F.col("table_name") == "routes").collect()
     by_batch = {}
     for r in rows:
         by_batch.setdefault(r._batch_id, set()).add(tuple(r["values"]))
@@ -107,7 +106,7 @@ def test_missing_contract_column_names_file_and_columns(spark):
         .replace(",1,valid", ",valid").replace(",,,valid,depot", ",,valid,depot")
     df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip(members)})
     with pytest.raises(Exception, match=r"stops\.txt.*isOKU"):
-        A.align_to_contract(A.archive_catalog(df), df).collect()
+        A.align_to_contract(df).collect()
 
 
 def test_ingest_audit_fallback_and_reload(spark):

@@ -345,17 +345,17 @@ def archive_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_unpack(spark: SparkSession, root: str) -> DataFrame:
     archives = read_archives(spark, root)
-    return A.archive_unpack(A.archive_catalog(archives), archives)
+    return A.archive_unpack(archives)
 
 
 def raw_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     archives = read_archives(spark, root)
-    return A.raw_csv_scan(A.archive_catalog(archives), archives)
+    return A.raw_csv_scan(archives)
 
 
 def align_to_contract(spark: SparkSession, root: str) -> DataFrame:
     archives = read_archives(spark, root)
-    return A.align_to_contract(A.archive_catalog(archives), archives)
+    return A.align_to_contract(archives)
 
 
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:

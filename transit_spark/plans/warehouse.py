@@ -56,7 +56,7 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, warehouse: str,
     micros = int(loaded_at.timestamp() * 1_000_000)
     catalog = A.archive_catalog(archives)
     staging = scratch_path(spark, "ingest-staging")
-    A.align_to_contract(catalog, archives).write.partitionBy("table_name").parquet(staging)
+    A.align_to_contract(archives).write.partitionBy("table_name").parquet(staging)
     staged = spark.read.parquet(staging)
     for table in TABLES:
         rows = staged.where(c("table_name") == table).select(

@@ -189,32 +189,31 @@ def aligned_batches(batches):
     return _scan(batches, aligned=True)
 
 
-def _spread(catalog_with_content: DataFrame) -> DataFrame:
-    # One archive is one unit of work; spread archives over tasks by path.
-    n = catalog_with_content.sparkSession.sparkContext.defaultParallelism
-    return catalog_with_content.repartition(n, "path")
+def unpack_source(archives: DataFrame) -> DataFrame:
+    """Archive rows with their feed and batch id, ``latest.zip`` copies dropped.
 
-
-def with_content(catalog: DataFrame, archives: DataFrame) -> DataFrame:
-    return catalog.join(archives.select("path", "content"), "path")
+    Computed on the archive rows themselves (no join back to them), so the
+    archive bytes are never shuffled; each task opens the archives of its own
+    input split.
+    """
+    return (archives.select(F.regexp_extract("path", PATH_PATTERN, 1).alias("_category"),
+                            F.regexp_extract("path", PATH_PATTERN, 2).alias("_batch_id"), "path", "content")
+            .where((c("_batch_id") != "") & (c("_batch_id") != LATEST_NAME)))
 
 
-def archive_unpack(catalog: DataFrame, archives: DataFrame) -> DataFrame:
+def archive_unpack(archives: DataFrame) -> DataFrame:
     """Root-level member files of the eight tables, decoded as UTF-8 text, one row per archive and member."""
-    rows = _spread(with_content(catalog, archives).select("_category", "_batch_id", "path", "content"))
-    return rows.mapInArrow(unpack_batches, UNPACK_SCHEMA)
+    return unpack_source(archives).mapInArrow(unpack_batches, UNPACK_SCHEMA)
 
 
-def raw_csv_scan(catalog: DataFrame, archives: DataFrame) -> DataFrame:
+def raw_csv_scan(archives: DataFrame) -> DataFrame:
     """Every data record of every member as text fields, with the member's header."""
-    rows = _spread(with_content(catalog, archives).select("_category", "_batch_id", "path", "content"))
-    return rows.mapInArrow(scan_batches, SCAN_SCHEMA)
+    return unpack_source(archives).mapInArrow(scan_batches, SCAN_SCHEMA)
 
 
-def align_to_contract(catalog: DataFrame, archives: DataFrame) -> DataFrame:
+def align_to_contract(archives: DataFrame) -> DataFrame:
     """Records mapped onto their table's contract columns by exact header name (extras dropped)."""
-    rows = _spread(with_content(catalog, archives).select("_category", "_batch_id", "path", "content"))
-    return rows.mapInArrow(aligned_batches, ALIGNED_SCHEMA)
+    return unpack_source(archives).mapInArrow(aligned_batches, ALIGNED_SCHEMA)
 
 
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
