@@ -380,10 +380,9 @@ def build_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_feeds(spark: SparkSession, root: str, categories: list[str] | None = None) -> DataFrame:
-    """Seed a new warehouse with the stored raw history, then refresh it from the landed archives."""
+    """Refresh a new warehouse from the landed archives on top of the stored raw history (read in place)."""
     warehouse = scratch_path(spark, "warehouse")
-    W.copy_history(spark, root, warehouse)
-    return W.refresh_feeds(spark, read_archives(spark, root), warehouse, categories)
+    return W.refresh_feeds(spark, read_archives(spark, root), warehouse, categories, history_roots=[root])
 
 
 def json_export(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_spark.contracts import COLUMNS, TABLES, raw_table_name
+from transit_spark.contracts import COLUMNS, TABLES, raw_schema, raw_table_name
 from transit_spark.feed import Feed
 from transit_spark.functions.casts import is_valid
 from transit_spark.operators import network as N
@@ -175,35 +175,50 @@ def register_views(spark: SparkSession, warehouse: str) -> None:
 
 
 def refresh_feeds(spark: SparkSession, archives: DataFrame, warehouse: str,
-                  categories: list[str] | None = None, loaded_at: dt.datetime | None = None) -> DataFrame:
+                  categories: list[str] | None = None, loaded_at: dt.datetime | None = None,
+                  history_roots: list[str] | None = None) -> DataFrame:
     """Archives to raw history, typed snapshots and serving tables in one run.
 
-    Only archives whose (feed, batch) is not yet in the raw history are
-    loaded, so a rerun adds no raw rows; then the chosen feeds (default: every
-    feed in the history) are conformed and their serving tables rebuilt. Batch
-    choices and strict typing are checked before any typed table is written.
+    The raw history is the warehouse's own raw tables plus any read-only
+    ``history_roots`` (earlier histories in the same layout). Only archives
+    whose (feed, batch) is in none of them are loaded, so a rerun adds no raw
+    rows; then the chosen feeds (default: every feed in the history) are
+    conformed and their serving tables rebuilt. Batch choices and strict
+    typing are checked before any typed table is written.
     """
+    roots = list(history_roots or [])
     catalog = A.archive_catalog(archives)
     if categories is not None:
         catalog = catalog.where(c("_category").isin(list(categories)))
-    known = _loaded_batches(spark, warehouse)
+    known = _loaded_batches(spark, roots + [warehouse])
     if known is not None:
         catalog = catalog.join(known, ["_category", "_batch_id"], "left_anti")
     fresh = archives.join(catalog.select("path"), "path", "left_semi")
     if fresh.limit(1).count():
         ingest_archives(spark, fresh, warehouse, loaded_at)
-    raw = {t: read_raw(spark, warehouse, t) for t in TABLES}
-    feed = Feed(spark, raw, categories)
+    feed = Feed(spark, read_history(spark, roots + [warehouse]), categories)
     conform_feeds(spark, feed, warehouse)
     return build_serving(spark, warehouse, feed.feeds())
 
 
-def _loaded_batches(spark: SparkSession, warehouse: str) -> DataFrame | None:
-    frames = []
+def read_history(spark: SparkSession, roots: list[str]) -> dict[str, DataFrame]:
+    """Raw tables as the union of every history folder that has them."""
+    out = {}
     for table in TABLES:
-        path = table_path(warehouse, raw_table_name(table))
-        if path_exists(spark, path):
-            frames.append(read_raw(spark, warehouse, table).select("_category", "_batch_id"))
+        frames = [read_raw(spark, root, table) for root in roots
+                  if path_exists(spark, table_path(root, raw_table_name(table)))]
+        if not frames:
+            frames = [spark.createDataFrame([], raw_schema(table))]
+        out[table] = reduce(DataFrame.unionByName, frames)
+    return out
+
+
+def _loaded_batches(spark: SparkSession, roots: list[str]) -> DataFrame | None:
+    frames = []
+    for root in roots:
+        for table in TABLES:
+            if path_exists(spark, table_path(root, raw_table_name(table))):
+                frames.append(read_raw(spark, root, table).select("_category", "_batch_id"))
     if not frames:
         return None
     return reduce(DataFrame.unionByName, frames).distinct()

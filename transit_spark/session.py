@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "write intermediate tables")
     root = tempfile.mkdtemp(prefix="transit-spark-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
