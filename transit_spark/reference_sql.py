@@ -11,7 +11,8 @@ date range June 2024.
 
 from __future__ import annotations
 
-from transit_spark.contracts import TABLES
+from transit_spark.contracts import COLUMNS, KEYS, TABLES
+from transit_spark.operators.quality import TYPED_COLUMNS
 
 
 def _snapshot_cte(table: str) -> str:
@@ -303,37 +304,15 @@ _CLOCK = ("regexp_full_match({c}, '[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+') AND TRY
           " IS NOT NULL AND TRY_CAST(split_part({c}, ':', 2) AS INTEGER) IS NOT NULL"
           " AND TRY_CAST(split_part({c}, ':', 3) AS INTEGER) IS NOT NULL")
 _KIND = {"int": _INT, "double": _DOUBLE, "boolean": _BOOL, "date": _DATE, "clock": _CLOCK}
-_TYPED = {
-    "routes": [("route_type", "int")],
-    "stops": [("stop_lat", "double"), ("stop_lon", "double"), ("isOKU", "boolean")],
-    "calendar": [(d, "boolean") for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
-                                          "sunday")] + [("start_date", "date"), ("end_date", "date")],
-    "trips": [("direction_id", "int")],
-    "stop_times": [("direction_id", "int"), ("stop_sequence", "int"), ("arrival_time", "clock"),
-                   ("departure_time", "clock")],
-    "frequencies": [("headway_secs", "int"), ("start_time", "clock"), ("end_time", "clock")],
-    "shapes": [("shape_pt_lat", "double"), ("shape_pt_lon", "double"), ("shape_pt_sequence", "int")],
-}
+_TYPED = TYPED_COLUMNS
 
 CAST_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT _category, _batch_id, '{t}' AS table_name, '{col}' AS column_name, {col} AS value, count(*) AS n_rows "
     f"FROM raw_{t} WHERE {col} IS NOT NULL AND NOT coalesce({_KIND[kind].format(c=col)}, false) GROUP BY ALL"
     for t, cols in _TYPED.items() for col, kind in cols)
 
-_DUP_KEYS = {"agency": ["agency_id"], "routes": ["route_id"], "stops": ["stop_id", "route_id"],
-             "trips": ["trip_id"], "stop_times": ["trip_id", "stop_sequence"], "calendar": ["service_id"],
-             "frequencies": ["trip_id", "start_time"], "shapes": ["shape_id", "shape_pt_sequence"]}
-_DATA_COLS = {
-    "agency": "agency_id, agency_name, agency_url, agency_timezone, agency_phone, agency_lang",
-    "routes": "route_id, agency_id, route_short_name, route_long_name, route_desc, route_type, route_color, "
-              "route_text_color, category, status",
-    "stops": "stop_id, stop_name, stop_lat, stop_lon, category, route_id, geometry, isOKU, status, search",
-    "trips": "route_id, service_id, trip_id, trip_headsign, direction_id, shape_id",
-    "stop_times": "route_id, direction_id, trip_id, arrival_time, departure_time, stop_id, stop_sequence",
-    "calendar": "service_id, monday, tuesday, wednesday, thursday, friday, saturday, sunday, start_date, end_date",
-    "frequencies": "trip_id, start_time, end_time, headway_secs",
-    "shapes": "shape_id, shape_pt_lon, shape_pt_lat, shape_pt_sequence",
-}
+_DUP_KEYS = KEYS
+_DATA_COLS = {t: ", ".join(cols) for t, cols in COLUMNS.items()}
 DUPLICATE_KEYS_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
     f"SELECT _category, '{t}' AS table_name, concat_ws('|', {', '.join(f'coalesce({k}, {chr(39)}{chr(39)})' for k in keys)})"
     f" AS key_value, count(*) AS n_rows, count(DISTINCT struct_pack({', '.join(f'{x} := {x}' for x in _DATA_COLS[t].split(', '))})) = 1"
