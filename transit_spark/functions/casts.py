@@ -44,15 +44,15 @@ def _fail(what: str, col: Column) -> Column:
 
 
 def strict_int(col: Column, what: str) -> Column:
-    return F.when(col.isNull(), F.lit(None).cast("int")) \
-        .when(is_valid(col, "int"), col.cast("int")) \
-        .otherwise(_fail(f"{what} (integer)", col))
+    # One shape check and one cast per value; an overflowing value casts to
+    # null and fails like any other bad value.
+    return F.when(col.isNull(), F.lit(None).cast("int")).otherwise(
+        F.coalesce(F.when(col.rlike(INTEGER_PATTERN), col.try_cast("int")), _fail(f"{what} (integer)", col)))
 
 
 def strict_double(col: Column, what: str) -> Column:
-    return F.when(col.isNull(), F.lit(None).cast("double")) \
-        .when(is_valid(col, "double"), col.cast("double")) \
-        .otherwise(_fail(f"{what} (double)", col))
+    return F.when(col.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double")), _fail(f"{what} (double)", col)))
 
 
 def strict_boolean(col: Column, what: str) -> Column:

@@ -13,20 +13,29 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transit_spark.functions.casts import is_valid
+from transit_spark.functions.casts import CLOCK_PATTERN
 
 DEFAULT_ZONE = "+08:00"
 _OFFSET = re.compile(r"^([+-])(\d{2}):?(\d{2})$")
 
 
-def clock_to_seconds(col: Column, what: str = "clock") -> Column:
-    """``3600*H + 60*M + S`` of three ':'-separated integers, no range check; a bad value stops the job."""
-    parts = F.split(col, ":")
-    seconds = (parts.getItem(0).cast("int") * 3600 + parts.getItem(1).cast("int") * 60
-               + parts.getItem(2).cast("int"))
-    return F.when(col.isNull(), F.lit(None).cast("int")) \
-        .when(is_valid(col, "clock"), seconds) \
-        .otherwise(F.raise_error(F.concat(F.lit(f"value does not cast in {what} (H:MM:SS): '"), col, F.lit("'"))))
+def clock_parts(col: Column) -> Column:
+    """The ':'-separated parts of a clock value (compute once, then pass to :func:`clock_to_seconds`)."""
+    return F.split(col, ":")
+
+
+def clock_to_seconds(col: Column, what: str = "clock", parts: Column | None = None) -> Column:
+    """``3600*H + 60*M + S`` of three ':'-separated integers, no range check; a bad value stops the job.
+
+    ``parts`` may be a column already holding :func:`clock_parts` of ``col``,
+    so the value is split once however often the parts are used.
+    """
+    parts = clock_parts(col) if parts is None else parts
+    seconds = (parts.getItem(0).try_cast("int") * 3600 + parts.getItem(1).try_cast("int") * 60
+               + parts.getItem(2).try_cast("int"))
+    fail = F.raise_error(F.concat(F.lit(f"value does not cast in {what} (H:MM:SS): '"), col, F.lit("'")))
+    return F.when(col.isNull(), F.lit(None).cast("int")).otherwise(
+        F.coalesce(F.when(col.rlike(CLOCK_PATTERN), seconds.cast("int")), fail))
 
 
 def format_hhmm(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from transit_spark.contracts import WEEKDAYS
 from transit_spark.functions.casts import strict_boolean, strict_date, strict_double, strict_int
-from transit_spark.functions.clock import clock_to_seconds
+from transit_spark.functions.clock import clock_parts, clock_to_seconds
 
 c = F.col
 
@@ -67,22 +67,28 @@ def conform_trips(snapshot: DataFrame) -> DataFrame:
 
 
 def conform_stop_times(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select(
+    # Clock values are split in a projection of their own, so each is split once.
+    split = snapshot.select("*", clock_parts(c("arrival_time")).alias("_arrival_parts"),
+                            clock_parts(c("departure_time")).alias("_departure_parts"))
+    return split.select(
         "_category", "trip_id", "route_id",
         strict_int(c("direction_id"), "stop_times.direction_id").alias("direction_id"),
         "stop_id",
         strict_int(c("stop_sequence"), "stop_times.stop_sequence").alias("stop_sequence"),
         "arrival_time", "departure_time",
-        clock_to_seconds(c("arrival_time"), "stop_times.arrival_time").alias("arrival_seconds"),
-        clock_to_seconds(c("departure_time"), "stop_times.departure_time").alias("departure_seconds"))
+        clock_to_seconds(c("arrival_time"), "stop_times.arrival_time", c("_arrival_parts")).alias("arrival_seconds"),
+        clock_to_seconds(c("departure_time"), "stop_times.departure_time", c("_departure_parts"))
+        .alias("departure_seconds"))
 
 
 def conform_frequencies(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select(
+    split = snapshot.select("*", clock_parts(c("start_time")).alias("_start_parts"),
+                            clock_parts(c("end_time")).alias("_end_parts"))
+    return split.select(
         "_category", "trip_id", "start_time", "end_time",
         strict_int(c("headway_secs"), "frequencies.headway_secs").alias("headway_secs"),
-        clock_to_seconds(c("start_time"), "frequencies.start_time").alias("start_seconds"),
-        clock_to_seconds(c("end_time"), "frequencies.end_time").alias("end_seconds"))
+        clock_to_seconds(c("start_time"), "frequencies.start_time", c("_start_parts")).alias("start_seconds"),
+        clock_to_seconds(c("end_time"), "frequencies.end_time", c("_end_parts")).alias("end_seconds"))
 
 
 def conform_shapes(snapshot: DataFrame) -> DataFrame:
