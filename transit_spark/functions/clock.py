@@ -81,7 +81,7 @@ def local_parts(instant: Column, zone: str = DEFAULT_ZONE) -> tuple[Column, Colu
         weekday = F.pmod(local_day + F.lit(3), F.lit(7)).cast("int")
         seconds = F.pmod(local_epoch, F.lit(86400)).cast("int")
         return local_date, weekday, seconds
-    local = F.convert_timezone(F.lit(zone), instant)
+    local = F.convert_timezone(None, F.lit(zone), instant)
     local_date = F.to_date(local)
     weekday = F.weekday(local)
     seconds = (F.hour(local) * 3600 + F.minute(local) * 60 + F.floor(F.second(local))).cast("int")
@@ -90,4 +90,4 @@ def local_parts(instant: Column, zone: str = DEFAULT_ZONE) -> tuple[Column, Colu
 
 def batch_id_of(instant: Column) -> Column:
     """A batch id for a load instant: ``yyyyMMdd'T'HHmmss'Z'`` in UTC, which sorts by time as text."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), instant), "yyyyMMdd'T'HHmmss'Z'")
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), instant), "yyyyMMdd'T'HHmmss'Z'")
