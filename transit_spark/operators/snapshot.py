@@ -71,7 +71,7 @@ def select_loads(raw: DataFrame, choices: list[tuple[str, str, int]], chosen: Da
     if len(choices) <= LITERAL_FILTER_LIMIT or chosen is None:
         return raw.where(choice_predicate(choices))
     keys = chosen.select("_category", "_batch_id", "_loaded_at")
-    return raw.join(keys, ["_category", "_batch_id", "_loaded_at"], "left_semi")
+    return raw.join(keys, ["_category", "_batch_id", "_loaded_at"], "left_semi").select(*raw.columns)
 
 
 def load_audit(raw: dict[str, DataFrame]) -> DataFrame:
