@@ -29,12 +29,14 @@ class LineHashRuns:
         self.runs_per_level = runs_per_level
         self.levels: list[list[DataFrame]] = [[]]
 
-    def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
-
-    def unseen(self, hashes: DataFrame) -> DataFrame:
-        """The rows of ``hashes`` whose ``line_hash`` is in no run."""
-        return reduce(lambda left, run: left.join(run.hint("merge"), "line_hash", "left_anti"), self.runs(), hashes)
+    def mark_seen(self, hashes: DataFrame) -> DataFrame:
+        """``hashes`` with a column ``seen``: whether any run already holds the ``line_hash``."""
+        runs = [run for level in self.levels for run in level]
+        if not runs:
+            return hashes.withColumn("seen", F.lit(False))
+        known = reduce(DataFrame.unionByName, runs).withColumn("known", F.lit(True))
+        return (hashes.join(known.hint("merge"), "line_hash", "left")
+                .withColumn("seen", F.col("known").isNotNull()).drop("known"))
 
     def add(self, hashes: DataFrame) -> None:
         """Add a run of hashes that no other run holds, and compact every level that is full."""
@@ -68,10 +70,12 @@ def line_hashes(docs: DataFrame, doc_id: str, text: str, min_chars: int) -> Data
     return keyed.select("doc", "row_key", "position", F.unhex(F.md5(key.cast("binary"))).alias("line_hash"))
 
 
-def _batch_bounds(docs: DataFrame, doc_id: str, batches: int) -> list:
-    cuts = [i / batches for i in range(1, batches)]
-    found = docs.agg(F.percentile_approx(doc_id, F.array(*[F.lit(c) for c in cuts])).alias("cuts")).first()["cuts"]
-    return sorted(set(found or []))
+def _batch_number(docs: DataFrame, doc_id: str, batches: int) -> Column:
+    """Batch of a document: ranges of ascending ids with about equal row counts, null ids in the last one."""
+    cuts = F.array(*[F.lit(i / batches) for i in range(1, batches)])
+    edges = sorted(set(docs.agg(F.percentile_approx(doc_id, cuts).alias("edges")).first()["edges"] or []))
+    number = reduce(lambda a, b: a + b, [(F.col("doc") > edge).cast("int") for edge in edges], F.lit(0))
+    return F.coalesce(number, F.lit(len(edges)))
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_KEY_CHARS,
@@ -80,32 +84,28 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Documents pass through the store in batches of ascending id, so a hash that
     is already in a run belongs to a smaller id. Within a batch the smallest id
-    holding a line keeps it.
+    holding a line keeps it. Null ids come after all others and count as one document.
     """
-    lines = stored(line_hashes(docs, doc_id, text, min_chars), "line-hashes")
-    edges = _batch_bounds(docs, doc_id, batches)
+    if batches < 2:
+        raise ValueError("line deduplication needs at least two batches")
+    hashed = line_hashes(docs, doc_id, text, min_chars).withColumn("batch", _batch_number(docs, doc_id, batches))
+    lines = stored(hashed, "line-hashes", ("batch",))
     runs = LineHashRuns(docs.sparkSession)
-    dropped = []
-    for low, high in zip([None, *edges], [*edges, None]):
-        batch = lines
-        if low is not None:
-            batch = batch.where((F.col("doc") > low) | F.col("doc").isNull() if high is None else F.col("doc") > low)
-        if high is not None:
-            batch = batch.where(F.col("doc") <= high)
-        # Null ids come after all others and count as one document.
-        holders = batch.groupBy("line_hash").agg(
+    marks = []
+    for batch in range(batches):
+        holders = lines.where(F.col("batch") == batch).groupBy("line_hash").agg(
             F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
             F.max(F.col("doc").isNull()).alias("has_null"))
-        fresh = stored(runs.unseen(holders), "line-holders")
-        shared = fresh.where((F.col("first_doc") < F.col("last_doc")) | (F.col("has_null") & F.col("first_doc").isNotNull()))
-        # Every line of the batch is either fresh or already in a run.
-        later = batch.join(shared, "line_hash").where(~F.col("doc").eqNullSafe(F.col("first_doc")))
-        dropped.append(later.select("doc", "row_key", "position"))
-        for run in runs.runs():
-            dropped.append(batch.join(run, "line_hash", "left_semi").select("doc", "row_key", "position"))
-        runs.add(fresh)
-    return (reduce(DataFrame.unionByName, dropped).groupBy("doc", "row_key")
-            .agg(F.collect_set("position").alias("dropped")))
+        marked = stored(runs.mark_seen(holders), "line-holders")
+        if batch < batches - 1:
+            runs.add(marked.where(~F.col("seen")))
+        shared = (F.col("first_doc") < F.col("last_doc")) | (F.col("has_null") & F.col("first_doc").isNotNull())
+        marks.append(marked.where(F.col("seen") | shared).select("line_hash", "first_doc", "seen",
+                                                                 F.lit(batch).alias("batch")))
+    repeated = reduce(DataFrame.unionByName, marks)
+    return (lines.join(repeated, ["batch", "line_hash"])
+            .where(F.col("seen") | ~F.col("doc").eqNullSafe(F.col("first_doc")))
+            .groupBy("doc", "row_key").agg(F.collect_set("position").alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

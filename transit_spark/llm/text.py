@@ -33,9 +33,9 @@ def with_columns(df: DataFrame, source: DataFrame, new: dict[str, Column]) -> Da
                      *[value.alias(name) for name, value in new.items()])
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a table once to the shared checkpoint folder and read it back, so later steps and lost tasks reuse it."""
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
