@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_spark.llm import decontamination, line_dedup, quality_rules, secrets
+from transit_spark.llm import (decontamination, labelled, line_dedup, near_dedup, packing, quality_model, quality_rules,
+                               secrets, toxicity)
+
+# Labelled documents that a classifier is trained on at most.
+TRAINING_ROWS = 4000
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,3 +51,38 @@ def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
     """Lines before and after dropping those that an earlier document holds, with a digest of the remaining text."""
     kept = line_dedup.drop_repeated_lines(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a classifier trained on two thirds of the labelled ids."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    remainder = labelled.id_remainder("doc_id", 3)
+    texts, marks = labelled.training_texts(docs, _table(spark, root, "labels"), "quality", remainder != 1, TRAINING_ROWS)
+    scored = quality_model.score_quality(docs, quality_model.train_quality_model(texts, marks))
+    return scored.select("doc_id", (remainder == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity probability of every document by a classifier trained on three quarters of the labelled ids."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    remainder = labelled.id_remainder("doc_id", 4)
+    texts, marks = labelled.training_texts(docs, _table(spark, root, "labels"), "toxic", remainder != 2, TRAINING_ROWS)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(texts, marks))
+    return scored.select("doc_id", (remainder == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every token piece of every document in sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, root, "documents"), tokenizer)
+    light = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(light)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicate documents that each document belongs to, and whether it stands for its group."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents")).select(
+        F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
