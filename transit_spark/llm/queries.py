@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_spark.llm import (decontamination, labelled, line_dedup, near_dedup, packing, quality_model, quality_rules,
-                               secrets, toxicity)
+                               secrets, toxicity, warc)
+from transit_spark.session import scratch_path
 
 # Labelled documents that a classifier is trained on at most.
 TRAINING_ROWS = 4000
@@ -86,3 +87,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, root, "documents")).select(
         F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page in seekable bundles and return what reading them back gives."""
+    index = warc.write_archives(_table(spark, root, "pages"), scratch_path(spark, "archives"))
+    return warc.read_records(index, with_payload=False).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
