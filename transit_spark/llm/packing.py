@@ -48,7 +48,7 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self))
+        new = [word for word in set(words) if word not in self]
         if new:
             if len(self) + len(new) > CACHED_WORDS:
                 self.clear()
