@@ -181,7 +181,7 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, folds: int = 4) -
     A document's features use stems learned without its fold, and its margin for
     the calibration comes from trees fitted without it, so neither is flattered.
     """
-    fold = np.arange(len(texts)) % folds
+    fold = np.random.default_rng(7).permutation(len(texts)) % folds
     rows = np.zeros((len(texts), len(FEATURES)))
     for k in range(folds):
         rest = np.flatnonzero(fold != k)
