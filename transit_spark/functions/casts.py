@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, as regular expressions over the whole value.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_PATTERN = r"^(?i)(true|false|1|0)$"
-DATE_PATTERN = r"^[0-9]{8}$"
-CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+$"
+# Accepted shapes, as regular expressions over the whole value; unlike $, \z does not skip a final line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+BOOLEAN_PATTERN = r"^(?i)(true|false|1|0)\z"
+DATE_PATTERN = r"^[0-9]{8}\z"
+CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+\z"
 
 KINDS = ("int", "double", "boolean", "date", "clock")
 

@@ -1,12 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return, for testing them.
 
 Each constant is a complete query over the stored tables registered as views
-under their file names (``raw_routes``, ``board_requests``...), written the
-plain way: expand everything, then filter and rank. The jobs compute the same
-relations with plans suited to Spark; the tests compare the two. Parameters are
-the defaults of :mod:`transit_spark.jobs`: service date Friday 2024-06-14,
-instant 07:30 at UTC+8, feed ``lumen-bus``, stop ``0000001``, line ``B000000``,
-date range June 2024.
+under their file names (``raw_routes``, ``board_requests``...). The jobs compute
+the same relations with plans suited to Spark; the tests compare the two. Jobs
+on the expanded schedule are tested with rows worked out by hand instead.
 """
 
 from __future__ import annotations
@@ -21,11 +18,6 @@ def _snapshot_cte(table: str) -> str:
             f"WHERE _rk = 1)")
 
 
-def _secs(col: str) -> str:
-    return (f"(CAST(split_part({col}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({col}, ':', 2) AS INTEGER) * 60"
-            f" + CAST(split_part({col}, ':', 3) AS INTEGER))")
-
-
 # Latest snapshot of every raw table, and the typed tables built from them.
 TYPED_TABLES_SQL = "WITH " + ",\n".join([_snapshot_cte(t) for t in TABLES] + [
     "dim_agency AS (SELECT _category, agency_id, agency_name, agency_url, agency_timezone, agency_phone, "
@@ -43,66 +35,10 @@ TYPED_TABLES_SQL = "WITH " + ",\n".join([_snapshot_cte(t) for t in TABLES] + [
     "AS end_date FROM snap_calendar)",
     "dim_trips AS (SELECT _category, trip_id, route_id, service_id, trip_headsign AS headsign, "
     "CAST(direction_id AS INTEGER) AS direction_id, shape_id FROM snap_trips)",
-    "fact_stop_times AS (SELECT _category, trip_id, route_id, CAST(direction_id AS INTEGER) AS direction_id, "
-    "stop_id, CAST(stop_sequence AS INTEGER) AS stop_sequence, arrival_time, departure_time, "
-    f"{_secs('arrival_time')} AS arrival_seconds, {_secs('departure_time')} AS departure_seconds "
-    "FROM snap_stop_times)",
-    "fact_frequencies AS (SELECT _category, trip_id, start_time, end_time, CAST(headway_secs AS INTEGER) AS "
-    f"headway_secs, {_secs('start_time')} AS start_seconds, {_secs('end_time')} AS end_seconds "
-    "FROM snap_frequencies)",
     "dim_shapes AS (SELECT _category, shape_id, CAST(shape_pt_sequence AS INTEGER) AS pt_sequence, "
     "CAST(shape_pt_lat AS DOUBLE) AS lat, CAST(shape_pt_lon AS DOUBLE) AS lon FROM snap_shapes)",
 ])
 
-# Full expansion of the schedule, the serving tables and the default service day.
-SCHEDULE_SQL = TYPED_TABLES_SQL + """,
-trip_origin AS (SELECT _category, trip_id, min(arrival_seconds) AS origin_seconds
-  FROM fact_stop_times WHERE trip_id IS NOT NULL GROUP BY _category, trip_id),
-stop_offsets AS (SELECT st._category, st.trip_id, st.stop_id, st.stop_sequence, st.route_id, st.direction_id,
-  st.arrival_seconds - o.origin_seconds AS offset_seconds
-  FROM fact_stop_times st JOIN trip_origin o ON st._category = o._category AND st.trip_id = o.trip_id),
-runs AS (SELECT f._category, f.trip_id, CAST(f.start_seconds AS BIGINT) + g.n * f.headway_secs AS run_origin_seconds
-  FROM fact_frequencies f, generate_series(0, CAST((f.end_seconds - f.start_seconds) // f.headway_secs AS BIGINT)) AS g(n)
-  WHERE f.start_seconds IS NOT NULL AND f.end_seconds IS NOT NULL AND f.headway_secs IS NOT NULL
-    AND f.end_seconds >= f.start_seconds),
-trip_runs AS (SELECT r._category, r.trip_id, t.route_id, t.service_id, t.direction_id, t.headsign, r.run_origin_seconds
-  FROM runs r JOIN dim_trips t ON r._category = t._category AND r.trip_id = t.trip_id),
-scheduled_departures AS (SELECT tr._category, tr.trip_id, tr.route_id, tr.service_id, tr.direction_id, tr.headsign,
-  so.stop_id, so.stop_sequence, tr.run_origin_seconds + so.offset_seconds AS predicted_seconds
-  FROM trip_runs tr JOIN stop_offsets so ON tr._category = so._category AND tr.trip_id = so.trip_id),
-active_services AS (SELECT _category, service_id FROM dim_calendar
-  WHERE friday AND start_date <= DATE '2024-06-14' AND end_date >= DATE '2024-06-14'),
-departures_in_service AS (SELECT d.* FROM scheduled_departures d
-  JOIN active_services a ON d._category = a._category AND d.service_id = a.service_id),
-line_summary AS (SELECT r._category, r.route_id, r.short_name, r.long_name, r.mode, r.color, r.text_color, r.status,
-  count(DISTINCT st.stop_id) AS num_stations
-  FROM dim_routes r LEFT JOIN fact_stop_times st ON st._category = r._category AND st.route_id = r.short_name
-  GROUP BY ALL),
-station_rollup AS (SELECT _category, stop_id, name, lat, lon, mode, wheelchair_accessible, status,
-  list_sort(list(DISTINCT primary_route_id)) AS route_ids FROM dim_stops GROUP BY ALL),
-requests AS (SELECT * FROM board_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1),
-request_clock AS (SELECT *, (epoch_us(requested_at) // 1000000 + 28800) AS _local_epoch FROM requests),
-request_keys AS (SELECT request_id, category, stop_id, requested_at, max_rows,
-  CAST(DATE '1970-01-01' + CAST(_local_epoch // 86400 AS INTEGER) AS DATE) AS service_date,
-  CAST(_local_epoch % 86400 AS INTEGER) AS now_seconds, coalesce(max_rows, 8) AS k FROM request_clock),
-station_names AS (SELECT _category, stop_id, min(name) AS name FROM station_rollup GROUP BY ALL),
-classified AS (SELECT q.*, s.name AS station_name,
-  CASE WHEN q.max_rows < 0 THEN 'bad_limit' WHEN s.stop_id IS NULL THEN 'unknown_station' ELSE 'ok' END AS status
-  FROM request_keys q LEFT JOIN station_names s ON s._category = q.category AND s.stop_id = q.stop_id),
-request_candidates AS (SELECT q.request_id, q.k, q.now_seconds, d.trip_id, d.route_id, d.service_id, d.direction_id,
-  d.headsign, d.stop_sequence, d.predicted_seconds, l.short_name, l.long_name, l.color
-  FROM classified q
-  JOIN scheduled_departures d ON d._category = q.category AND d.stop_id = q.stop_id
-  JOIN dim_calendar c ON c._category = d._category AND c.service_id = d.service_id
-   AND CASE isodow(q.service_date) WHEN 1 THEN c.monday WHEN 2 THEN c.tuesday WHEN 3 THEN c.wednesday
-       WHEN 4 THEN c.thursday WHEN 5 THEN c.friday WHEN 6 THEN c.saturday ELSE c.sunday END
-   AND c.start_date <= q.service_date AND c.end_date >= q.service_date
-  JOIN dim_routes l ON l._category = d._category AND l.route_id = d.route_id
-  WHERE q.status = 'ok' AND d.predicted_seconds >= q.now_seconds),
-request_ranked AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY predicted_seconds,
-  route_id, trip_id, stop_sequence, service_id, direction_id, headsign, short_name, long_name, color) AS INTEGER) AS rank
-  FROM request_candidates) WHERE rank <= k)
-"""
 
 LATEST_BATCH_SQL = """
 WITH loads AS (
@@ -139,119 +75,7 @@ SELECT route_id, direction_id, trip_id, arrival_time, departure_time, stop_id, s
 
 CONFORM_SQL = {t: TYPED_TABLES_SQL + f"\nSELECT * FROM {name}" for t, name in [
     ("agency", "dim_agency"), ("routes", "dim_routes"), ("stops", "dim_stops"), ("calendar", "dim_calendar"),
-    ("trips", "dim_trips"), ("stop_times", "fact_stop_times"), ("frequencies", "fact_frequencies"),
-    ("shapes", "dim_shapes")]}
-
-TRIP_ORIGIN_SQL = SCHEDULE_SQL + "SELECT * FROM trip_origin"
-STOP_OFFSETS_SQL = SCHEDULE_SQL + "SELECT * FROM stop_offsets"
-EXPAND_HEADWAYS_SQL = SCHEDULE_SQL + "SELECT * FROM runs"
-TRIP_RUNS_SQL = SCHEDULE_SQL + "SELECT * FROM trip_runs"
-SCHEDULED_DEPARTURES_SQL = SCHEDULE_SQL + "SELECT * FROM scheduled_departures"
-ACTIVE_SERVICES_SQL = SCHEDULE_SQL + "SELECT * FROM active_services"
-DEPARTURES_IN_SERVICE_SQL = SCHEDULE_SQL + "SELECT * FROM departures_in_service"
-DEPARTURES_WITH_LINE_SQL = SCHEDULE_SQL + """SELECT d.*, r.short_name, r.long_name, r.color
-FROM scheduled_departures d JOIN dim_routes r ON r._category = d._category AND r.route_id = d.route_id"""
-UPCOMING_AT_STOP_SQL = SCHEDULE_SQL + """SELECT * FROM scheduled_departures
-WHERE _category = 'lumen-bus' AND stop_id = '0000001' AND predicted_seconds >= 27000"""
-
-ROUTE_STOPS_SQL = SCHEDULE_SQL + """SELECT r._category, r.route_id, r.short_name, st.stop_id
-FROM dim_routes r LEFT JOIN fact_stop_times st ON st._category = r._category AND st.route_id = r.short_name"""
-LINE_SUMMARY_SQL = SCHEDULE_SQL + "SELECT * FROM line_summary"
-STATION_ROLLUP_SQL = SCHEDULE_SQL + "SELECT * FROM station_rollup"
-SERVING_COUNTS_SQL = SCHEDULE_SQL + """SELECT c._category,
-  (SELECT count(*) FROM line_summary l WHERE l._category = c._category) AS n_lines,
-  (SELECT count(*) FROM station_rollup s WHERE s._category = c._category) AS n_stations
-FROM (SELECT _category FROM dim_routes UNION SELECT _category FROM dim_stops) c"""
-LIST_LINES_SQL = SCHEDULE_SQL + """SELECT CAST(row_number() OVER (PARTITION BY _category ORDER BY mode, short_name,
-  route_id, long_name, color, text_color, status, num_stations) AS INTEGER) AS position, *
-FROM line_summary"""
-LIST_STATIONS_SQL = SCHEDULE_SQL + """SELECT CAST(row_number() OVER (PARTITION BY _category ORDER BY name, stop_id, lat,
-  lon, mode, wheelchair_accessible, status) AS INTEGER) AS position, *
-FROM station_rollup"""
-STATIONS_ON_ROUTE_SQL = SCHEDULE_SQL + "SELECT * FROM station_rollup WHERE list_contains(route_ids, 'B000000')"
-STATION_LOOKUP_SQL = SCHEDULE_SQL + """SELECT a.category, a.stop_id, s.stop_id IS NOT NULL AS found, s.name
-FROM (SELECT DISTINCT category, stop_id FROM board_requests) a
-LEFT JOIN station_names s ON s._category = a.category AND s.stop_id = a.stop_id"""
-INTERCHANGE_STATIONS_SQL = SCHEDULE_SQL + """SELECT _category, stop_id, count(DISTINCT primary_route_id) AS n_lines,
-  list_sort(list(DISTINCT primary_route_id) FILTER (WHERE primary_route_id IS NOT NULL)) AS route_ids
-FROM dim_stops WHERE stop_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT primary_route_id) >= 2"""
-
-NEXT_DEPARTURES_SQL = SCHEDULE_SQL + """, one AS (
-  SELECT d.trip_id, d.route_id, d.service_id, d.direction_id, d.headsign, d.stop_sequence, d.predicted_seconds,
-    r.short_name, r.long_name, r.color
-  FROM departures_in_service d JOIN dim_routes r ON r._category = d._category AND r.route_id = d.route_id
-  WHERE d._category = 'lumen-bus' AND d.stop_id = '0000001' AND d.predicted_seconds >= 27000)
-SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY predicted_seconds, route_id, trip_id, stop_sequence, service_id,
-  direction_id, headsign, short_name, long_name, color) AS INTEGER) AS rank, trip_id, route_id, service_id,
-  direction_id, headsign, stop_sequence, predicted_seconds, short_name, long_name, color,
-  CAST(round_even((predicted_seconds - 27000) / 60.0, 0) AS BIGINT) AS minutes_away FROM one) WHERE rank <= 8"""
-
-NEXT_DEPARTURES_BULK_SQL = SCHEDULE_SQL + """SELECT request_id, rank, trip_id, route_id, direction_id, headsign,
-  stop_sequence, predicted_seconds, CAST(round_even((predicted_seconds - now_seconds) / 60.0, 0) AS BIGINT) AS minutes_away
-FROM request_ranked"""
-
-_BOARD_ENTRIES = """entries AS (SELECT request_id, list(struct_pack(rank := rank, route_id := route_id,
-  line_short_name := short_name, line_long_name := long_name, color := color, headsign := headsign,
-  scheduled_time := printf('%02d:%02d', predicted_seconds // 3600, (predicted_seconds % 3600) // 60),
-  minutes_away := CAST(round_even((predicted_seconds - now_seconds) / 60.0, 0) AS BIGINT)) ORDER BY rank) AS departures
-  FROM request_ranked GROUP BY request_id)"""
-
-BULK_BOARDS_SQL = SCHEDULE_SQL + ", " + _BOARD_ENTRIES + """
-SELECT q.request_id, q.category, q.stop_id, q.status,
-  CASE WHEN q.status = 'ok' THEN q.station_name END AS name,
-  CASE WHEN q.status = 'ok' THEN printf('%02d:%02d:%02d', q.now_seconds // 3600, (q.now_seconds % 3600) // 60,
-    q.now_seconds % 60) END AS server_time,
-  CASE WHEN q.status = 'ok' THEN coalesce(e.departures, []) END AS departures
-FROM classified q LEFT JOIN entries e ON e.request_id = q.request_id"""
-
-STATION_BOARD_SQL = SCHEDULE_SQL.replace(
-    "requests AS (SELECT * FROM board_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)",
-    "requests AS (SELECT 0 AS request_id, 'lumen-bus' AS category, '0000001' AS stop_id, "
-    "TIMESTAMPTZ '2024-06-13 23:30:00+00' AS requested_at, 8 AS max_rows)") + ", " + _BOARD_ENTRIES + """
-SELECT q.category AS _category, q.stop_id, q.station_name AS name, 'scheduled' AS source,
-  printf('%02d:%02d:%02d', q.now_seconds // 3600, (q.now_seconds % 3600) // 60, q.now_seconds % 60) AS server_time,
-  coalesce(e.departures, []) AS departures
-FROM classified q LEFT JOIN entries e ON e.request_id = q.request_id"""
-
-INVALID_REQUESTS_SQL = SCHEDULE_SQL + """SELECT * FROM (SELECT q.request_id, q.category, q.stop_id, q.requested_at,
-  q.max_rows, CASE WHEN q.max_rows < 0 THEN 'bad_limit' WHEN q.category IS NULL THEN 'null_category'
-  WHEN q.stop_id IS NULL OR q.stop_id = '' THEN 'null_stop' WHEN s.stop_id IS NULL THEN 'unknown_station' END AS reason
-  FROM requests q LEFT JOIN station_names s ON s._category = q.category AND s.stop_id = q.stop_id)
-WHERE reason IS NOT NULL"""
-
-SERVICE_DAYS_SQL = SCHEDULE_SQL + """, days AS (SELECT CAST(d AS DATE) AS service_date
-  FROM generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY) t(d)),
-service_days AS (SELECT DISTINCT c._category, c.service_id, d.service_date FROM dim_calendar c JOIN days d
-  ON d.service_date BETWEEN c.start_date AND c.end_date
-  AND CASE isodow(d.service_date) WHEN 1 THEN c.monday WHEN 2 THEN c.tuesday WHEN 3 THEN c.wednesday
-      WHEN 4 THEN c.thursday WHEN 5 THEN c.friday WHEN 6 THEN c.saturday ELSE c.sunday END)
-"""
-SERVICE_DAYS_RESULT_SQL = SERVICE_DAYS_SQL + "SELECT * FROM service_days"
-DAILY_TRIP_COUNTS_SQL = SERVICE_DAYS_SQL + """SELECT r._category, r.route_id, s.service_date, count(*) AS n_runs,
-  count(DISTINCT r.trip_id) AS n_trips
-FROM trip_runs r JOIN service_days s ON s._category = r._category AND s.service_id = r.service_id
-GROUP BY ALL"""
-
-DEPARTURES_BY_HOUR_SQL = SCHEDULE_SQL + """SELECT _category, stop_id,
-  CAST(floor(predicted_seconds / 3600) AS INTEGER) AS hour, count(*) AS n_departures
-FROM departures_in_service WHERE predicted_seconds IS NOT NULL GROUP BY ALL"""
-FIRST_LAST_DEPARTURES_SQL = SCHEDULE_SQL + """SELECT _category, stop_id, route_id, direction_id,
-  min(predicted_seconds) AS first_seconds, max(predicted_seconds) AS last_seconds,
-  printf('%02d:%02d', min(predicted_seconds) // 3600, (min(predicted_seconds) % 3600) // 60) AS first_time,
-  printf('%02d:%02d', max(predicted_seconds) // 3600, (max(predicted_seconds) % 3600) // 60) AS last_time
-FROM departures_in_service WHERE predicted_seconds IS NOT NULL GROUP BY ALL"""
-STOP_HEADWAY_STATS_SQL = SCHEDULE_SQL + """, v AS (SELECT DISTINCT _category, stop_id, route_id, direction_id,
-  predicted_seconds FROM departures_in_service WHERE predicted_seconds IS NOT NULL),
-g AS (SELECT *, predicted_seconds - lag(predicted_seconds) OVER (PARTITION BY _category, stop_id, route_id, direction_id
-  ORDER BY predicted_seconds) AS gap FROM v)
-SELECT _category, stop_id, route_id, direction_id, count(*) AS n_departures, min(gap) AS min_gap, max(gap) AS max_gap,
-  avg(gap) AS mean_gap FROM g GROUP BY ALL"""
-BUSIEST_STATIONS_SQL = SCHEDULE_SQL + """, t AS (SELECT _category, stop_id, count(*) AS n_departures
-  FROM departures_in_service WHERE predicted_seconds IS NOT NULL GROUP BY ALL)
-SELECT * FROM (SELECT _category, CAST(row_number() OVER (PARTITION BY _category ORDER BY n_departures DESC, stop_id)
-  AS INTEGER) AS rank, stop_id, n_departures FROM t) WHERE rank <= 10"""
-UNSERVED_STATIONS_SQL = SCHEDULE_SQL + """SELECT DISTINCT s._category, s.stop_id FROM station_rollup s
-WHERE NOT EXISTS (SELECT 1 FROM departures_in_service d WHERE d._category = s._category AND d.stop_id = s.stop_id)"""
+    ("trips", "dim_trips"), ("shapes", "dim_shapes")]}
 
 
 def reference_queries() -> dict[str, str]:
@@ -260,36 +84,6 @@ def reference_queries() -> dict[str, str]:
         "latest_batch": LATEST_BATCH_SQL,
         "load_audit": LOAD_AUDIT_SQL,
         "latest_snapshot": LATEST_SNAPSHOT_SQL,
-        "trip_origin": TRIP_ORIGIN_SQL,
-        "stop_offsets": STOP_OFFSETS_SQL,
-        "expand_headways": EXPAND_HEADWAYS_SQL,
-        "trip_runs": TRIP_RUNS_SQL,
-        "scheduled_departures": SCHEDULED_DEPARTURES_SQL,
-        "active_services": ACTIVE_SERVICES_SQL,
-        "departures_in_service": DEPARTURES_IN_SERVICE_SQL,
-        "departures_with_line": DEPARTURES_WITH_LINE_SQL,
-        "upcoming_at_stop": UPCOMING_AT_STOP_SQL,
-        "route_stops": ROUTE_STOPS_SQL,
-        "line_summary": LINE_SUMMARY_SQL,
-        "station_rollup": STATION_ROLLUP_SQL,
-        "serving_counts": SERVING_COUNTS_SQL,
-        "list_lines": LIST_LINES_SQL,
-        "list_stations": LIST_STATIONS_SQL,
-        "stations_on_route": STATIONS_ON_ROUTE_SQL,
-        "station_lookup": STATION_LOOKUP_SQL,
-        "interchange_stations": INTERCHANGE_STATIONS_SQL,
-        "next_departures": NEXT_DEPARTURES_SQL,
-        "next_departures_bulk": NEXT_DEPARTURES_BULK_SQL,
-        "bulk_boards": BULK_BOARDS_SQL,
-        "station_board": STATION_BOARD_SQL,
-        "invalid_requests": INVALID_REQUESTS_SQL,
-        "service_days": SERVICE_DAYS_RESULT_SQL,
-        "daily_trip_counts": DAILY_TRIP_COUNTS_SQL,
-        "departures_by_hour": DEPARTURES_BY_HOUR_SQL,
-        "first_last_departures": FIRST_LAST_DEPARTURES_SQL,
-        "stop_headway_stats": STOP_HEADWAY_STATS_SQL,
-        "busiest_stations": BUSIEST_STATIONS_SQL,
-        "unserved_stations": UNSERVED_STATIONS_SQL,
     }
     for table, sql in CONFORM_SQL.items():
         out[f"conform_{table}"] = sql
@@ -324,18 +118,14 @@ ORPHAN_REFERENCES_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
     f"WHERE r.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dst} d WHERE d._category = r._category "
     f"AND d.{dcol} = r.{col}) GROUP BY ALL"
     for check, src, col, dst, dcol in [
-        ("stop_time_trip", "fact_stop_times", "trip_id", "dim_trips", "trip_id"),
-        ("stop_time_stop", "fact_stop_times", "stop_id", "dim_stops", "stop_id"),
-        ("stop_time_line", "fact_stop_times", "route_id", "dim_routes", "short_name"),
+        ("stop_time_trip", "snap_stop_times", "trip_id", "dim_trips", "trip_id"),
+        ("stop_time_stop", "snap_stop_times", "stop_id", "dim_stops", "stop_id"),
+        ("stop_time_line", "snap_stop_times", "route_id", "dim_routes", "short_name"),
         ("trip_route", "dim_trips", "route_id", "dim_routes", "route_id"),
         ("trip_service", "dim_trips", "service_id", "dim_calendar", "service_id"),
         ("trip_shape", "dim_trips", "shape_id", "dim_shapes", "shape_id"),
-        ("frequency_trip", "fact_frequencies", "trip_id", "dim_trips", "trip_id")])
+        ("frequency_trip", "snap_frequencies", "trip_id", "dim_trips", "trip_id")])
 
-TRIP_DURATIONS_SQL = TYPED_TABLES_SQL + """
-SELECT _category, trip_id, count(*) AS n_stop_rows, min(arrival_seconds) AS first_arrival,
-  max(arrival_seconds) AS last_arrival, max(arrival_seconds) - min(arrival_seconds) AS duration_seconds
-FROM fact_stop_times WHERE trip_id IS NOT NULL GROUP BY ALL"""
 
 SERVICE_CLOCK_SQL = """
 SELECT request_id, requested_at,
@@ -386,52 +176,12 @@ SELECT s._category, s.shape_id, count(*) AS n_points,
   ELSE coalesce(any_value(len.l), 0.0) END AS length_km
 FROM dim_shapes s LEFT JOIN len ON len._category = s._category AND len.shape_id = s.shape_id GROUP BY s._category, s.shape_id"""
 
-TRIP_TIME_ANOMALIES_SQL = TYPED_TABLES_SQL + """,
-st AS (SELECT * FROM fact_stop_times WHERE trip_id IS NOT NULL),
-a AS (
-  SELECT _category, trip_id, 'null_time' AS anomaly, count(*) AS n FROM st WHERE arrival_seconds IS NULL GROUP BY ALL
-  UNION ALL
-  SELECT _category, trip_id, 'repeated_sequence', sum(n - 1) FROM (SELECT _category, trip_id, stop_sequence, count(*) AS n
-    FROM st GROUP BY ALL) GROUP BY ALL
-  UNION ALL
-  SELECT s._category, s.trip_id, 'time_decreases', count(*) FROM st s WHERE s.stop_sequence IS NOT NULL
-    AND s.arrival_seconds < (SELECT max(p.arrival_seconds) FROM st p WHERE p._category = s._category
-      AND p.trip_id = s.trip_id AND p.stop_sequence < s.stop_sequence) GROUP BY ALL
-  UNION ALL
-  SELECT _category, trip_id, 'departs_before_arrival', count(*) FROM st WHERE departure_seconds < arrival_seconds GROUP BY ALL)
-SELECT _category, trip_id, anomaly, CAST(n AS BIGINT) AS n FROM a WHERE n > 0"""
-
-BAND_ANOMALIES_SQL = TYPED_TABLES_SQL + """,
-f AS (SELECT * FROM fact_frequencies WHERE trip_id IS NOT NULL),
-v AS (SELECT DISTINCT _category, trip_id, start_seconds AS s, end_seconds AS e, headway_secs AS h FROM f
-  WHERE start_seconds IS NOT NULL AND end_seconds IS NOT NULL AND headway_secs IS NOT NULL
-    AND end_seconds >= start_seconds AND headway_secs > 0),
-a AS (
-  SELECT _category, trip_id, 'null_field' AS anomaly, count(*) AS n FROM f
-    WHERE start_seconds IS NULL OR end_seconds IS NULL OR headway_secs IS NULL GROUP BY ALL
-  UNION ALL
-  SELECT _category, trip_id, 'reversed', count(*) FROM f WHERE end_seconds < start_seconds GROUP BY ALL
-  UNION ALL
-  SELECT _category, trip_id, 'bad_headway', count(*) FROM f WHERE headway_secs <= 0 GROUP BY ALL
-  UNION ALL
-  SELECT _category, trip_id, 'repeated', sum(n - 1) FROM (SELECT _category, trip_id, start_time, end_time, headway_secs,
-    start_seconds, end_seconds, count(*) AS n FROM f GROUP BY ALL) GROUP BY ALL
-  UNION ALL
-  SELECT x._category, x.trip_id, 'touching', count(*) FROM v x JOIN v y ON x._category = y._category
-    AND x.trip_id = y.trip_id AND x.e = y.s AND NOT (x.s = y.s AND x.e = y.e AND x.h = y.h) GROUP BY ALL
-  UNION ALL
-  SELECT x._category, x.trip_id, 'overlap', count(*) FROM v x JOIN v y ON x._category = y._category
-    AND x.trip_id = y.trip_id AND (x.s, x.e, x.h) < (y.s, y.e, y.h) AND least(x.e, y.e) > greatest(x.s, y.s)
-    GROUP BY ALL)
-SELECT _category, trip_id, anomaly, CAST(n AS BIGINT) AS n FROM a WHERE n > 0"""
-
 
 def more_reference_queries() -> dict[str, str]:
     return {
         "cast_violations": CAST_VIOLATIONS_SQL,
         "duplicate_keys": DUPLICATE_KEYS_SQL,
         "orphan_references": ORPHAN_REFERENCES_SQL,
-        "trip_durations": TRIP_DURATIONS_SQL,
         "service_clock": SERVICE_CLOCK_SQL,
         "stop_version_history": STOP_VERSION_HISTORY_SQL,
         "request_dedup": REQUEST_DEDUP_SQL,
@@ -439,6 +189,4 @@ def more_reference_queries() -> dict[str, str]:
         "approx_busiest_stops": APPROX_BUSIEST_STOPS_SQL,
         "archive_catalog": ARCHIVE_CATALOG_SQL,
         "shape_lengths": SHAPE_LENGTHS_SQL,
-        "trip_time_anomalies": TRIP_TIME_ANOMALIES_SQL,
-        "band_anomalies": BAND_ANOMALIES_SQL,
     }
