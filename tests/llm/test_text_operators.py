@@ -1,7 +1,10 @@
 """Text operators on small tables built here. All texts, names and credentials are made up for the tests."""
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from transit_spark.llm import (components, decontamination, labelled, licenses, line_dedup, near_dedup, packing,
                                quality_model, quality_rules, secrets, toxicity, warc)
@@ -164,3 +167,18 @@ def test_training_rows_ignore_null_and_repeated_ids(spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (2, 1), (3, 1)], "doc_id long, quality int")
     texts, marks = labelled.training_texts(docs, labels, "quality", F.lit(True), 10)
     assert texts == ["a", ""] and marks.tolist() == [0, 1]
+
+
+def test_token_pieces_equal_the_tokenizer_on_odd_words(spark):
+    # Made-up words: stops, contractions, capitals, accents (composed and not), other scripts, control characters.
+    texts = ["Hello, WORLD!? don't l'été... a.b (see), x).", "Ünï été Σίσυφος ΟΔΟΣ İstanbul ǅ", "漢字, かな; 12,5 3rd²",
+             "a\0b\tc d\r\ne f", "", None, "word " * 3000]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found: dict[int, bytes] = {}
+    for row in packing.token_pieces(docs, path).orderBy("doc_id", "piece").collect():
+        assert row.start == len(found.get(row.doc_id, b"")) // 4 and row.length == len(row.ids) // 4 <= 2048
+        found[row.doc_id] = found.get(row.doc_id, b"") + bytes(row.ids)
+    whole = Tokenizer.from_file(path)
+    assert found == {n: np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes()
+                     for n, text in enumerate(texts)}

@@ -10,9 +10,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together; a part ends with a few open sequences, so larger parts waste less and cost more time.
 PART_PIECES = 20_000
 CACHED_WORDS = 400_000
+WORD_END = "\0"
 
 
 @dataclass(frozen=True)
@@ -37,25 +42,88 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens ** 2], float)
 
 
-class WordTokens(dict):
-    """Token ids of blank-separated words as little-endian 32-bit numbers, for tokenizers that drop white space."""
+class WordTokens:
+    """Token ids of blank-separated words as little-endian 32-bit numbers, for lower-casing BPE tokenizers that drop
+    white space and mark word ends.
+
+    Rare words come and go while common ones recur, so known words are kept in
+    two generations: when the recent one is full it becomes the older one, and
+    words met again move back.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.merges = word_merges(vocabulary)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[rank for token, rank in vocabulary.items() if token.endswith("</w>")]] = True
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Token bytes of every text; each different word of ``texts`` is looked up once."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        uses = words.flatten().dictionary_encode()
+        codes = pa.array(self.codes(uses.dictionary.to_pylist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, codes.take(uses.indices)), b"")
+
+    def codes(self, words: list[str]) -> list[bytes]:
+        """Token bytes of different words."""
+        if len(self.recent) > CACHED_WORDS:
+            self.older, self.recent = self.recent, {}
+        parts = {word: self.parts(word) for word in words if word not in self.recent and not self.recall(word)}
+        self.learn([part for part in set(chain.from_iterable(parts.values())) if not self.recall(part)])
+        for word, (stem, stops) in parts.items():
+            self.recent[word] = self.recent[stem] + self.recent[stops]
+        return list(map(self.recent.__getitem__, words))
+
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """A word and the stops after its last letter, which the tokenizer never joins with letters."""
+        stem = word.rstrip(".,;:!?")
+        return (stem, word[len(stem):]) if stem[-1:].isalpha() else (word, "")
+
+    def recall(self, word: str) -> bool:
+        if word in self.recent:
+            return True
+        if word in self.older:
+            self.recent[word] = self.older[word]
+            return True
+        return False
+
+    def learn(self, words: list[str]) -> None:
+        """Latin words take the fast merges, all others the tokenizer itself."""
+        latin = {word: low for word in words if (low := word.lower()).isalpha() and max(low) < "\u0250"}
+        if latin:
+            ids = np.array(self.merges.encode_ordinary(WORD_END.join(latin.values()) + WORD_END), "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            code = ids.tobytes()
+            for word, low, high in zip(latin, [0, *ends.tolist()], ends.tolist()):
+                self.recent[word] = code[low:high]
+        others = [word for word in words if word not in latin]
+        for word, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.recent[word] = np.array(code.ids, "<u4").tobytes()
+
+
+def word_merges(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """Byte-pair merges of a vocabulary whose words end in ``</w>``, over words that end in ``WORD_END``.
+
+    The vocabulary spells bytes as letters: printable ones as themselves, the rest from code point 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = {chr(byte): byte for byte in printable}
+    spelled |= {chr(256 + n): byte for n, byte in enumerate(b for b in range(256) if b not in printable)}
+    ranks = {bytes(spelled[letter] for letter in token.removesuffix("</w>"))
+             + WORD_END.encode() * token.endswith("</w>"): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self]
-        if new:
-            if len(self) + len(new) > CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = np.array(code.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokens(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENCE_TOKENS, end_id: int = 0,
@@ -64,21 +132,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENC
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (binary,
     little-endian 32-bit). A null text is empty and gives the end id alone. The
-    tokenizer file must be readable on every executor and must not let white
-    space influence the tokens around it.
+    tokenizer file must be readable on every executor and hold a byte-pair
+    tokenizer that lower-cases words, marks their ends by ``</w>``, drops white
+    space and never joins letters with the stops after them.
     """
     kind = docs.schema[doc_id].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
         for batch in batches:
             # Small slices bound the memory that long texts need at once.
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for low in range(0, batch.num_rows, 512):
+                part = batch.slice(low, 512)
                 rows, ids = [], []
-                for row, value in enumerate(part.column(1)):
-                    whole = tokens.encode(value.as_py() or "") + end
+                for row, code in enumerate(tokens.encode(part.column(1)).to_pylist()):
+                    whole = code + end
                     for piece, at in enumerate(range(0, len(whole), step)):
                         rows.append((row, piece, at // 4))
                         ids.append(whole[at:at + step])
