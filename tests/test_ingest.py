@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.micro import MICRO_FEED
-from transit_spark.feed import Feed
+from transit_spark.feed import Feed, MissingTableError
 from transit_spark.plans import warehouse as W
 from transit_spark.sources import archives as A
 from transit_spark.sources.tables import ARCHIVE_SCHEMA, read_raw
@@ -187,3 +187,46 @@ def test_incremental_ingest_loads_each_archive_once(spark):
     assert stops.count() == 12
     rows = T.read_ingest_audit(spark, audit).collect()
     assert len(rows) == 16 and sum(r.n_rows for r in rows if r.table_name == "stops") == 12
+
+
+def test_interrupted_load_is_repeated(spark, monkeypatch):
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    df = archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip(plain_members())})
+    write = W._write_partitioned
+
+    def stop_at_trips(rows, path, partitions):
+        if "raw_trips" in path:
+            raise OSError("disk lost")
+        write(rows, path, partitions)
+    monkeypatch.setattr(W, "_write_partitioned", stop_at_trips)
+    with pytest.raises(OSError):
+        W.refresh_feeds(spark, df, warehouse)
+    monkeypatch.undo()
+    W.refresh_feeds(spark, df, warehouse)
+    feed = Feed.from_dir(spark, warehouse)
+    assert feed.missing_tables() == [] and feed.dim_stops.count() == 6
+    with pytest.raises(MissingTableError, match="typo"):
+        W.refresh_feeds(spark, df, warehouse, categories=["demo", "typo"])
+
+
+def test_reload_without_a_file_clears_its_rows_and_empty_loads_pass(spark):
+    warehouse = tempfile.mkdtemp(prefix="wh-")
+    path = f"{ROOT}/demo/b1.zip"
+    members = plain_members()
+    W.ingest_archives(spark, archive_rows(spark, {path: make_zip(members)}), warehouse)
+    assert read_raw(spark, warehouse, "shapes").count() > 0
+    del members["shapes.txt"]
+    W.ingest_archives(spark, archive_rows(spark, {path: make_zip(members)}), warehouse)
+    assert read_raw(spark, warehouse, "shapes").count() == 0 and read_raw(spark, warehouse, "stops").count() == 6
+    only_copy = archive_rows(spark, {f"{ROOT}/demo/latest.zip": make_zip(members)})
+    assert W.ingest_archives(spark, only_copy, tempfile.mkdtemp(prefix="wh-")).count() == 0
+
+
+def test_csv_scan_of_header_only_blank_and_very_long_records(spark):
+    def scan(text):
+        return A.raw_csv_scan(archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip({"agency.txt": text})})).collect()
+    assert scan("a,b") == scan("a,b\n") == []
+    with pytest.raises(Exception, match="agency.txt"):
+        scan("a,b\n1,2\n\n3,4\n")
+    long = "x,\n" * 3_000_000
+    assert [r.fields for r in scan(f'a,b\n1,"{long}"\n2,y\n')] == [["1", long], ["2", "y"]]

@@ -63,7 +63,7 @@ class Feed:
         return sorted({r[0] for t in tables for r in self.table_choices(t)})
 
     def missing_tables(self, tables=TABLES) -> list[tuple[str, str]]:
-        all_feeds = self.feeds()
+        all_feeds = {*self.feeds(), *(self.categories or [])}
         return sorted((cat, t) for t in tables for cat in all_feeds
                       if cat not in {r[0] for r in self.table_choices(t)})
 

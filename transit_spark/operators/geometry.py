@@ -16,7 +16,7 @@ def haversine_km(lat1, lon1, lat2, lon2):
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * F.lit(EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return 2 * F.lit(EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def shape_lengths(shapes: DataFrame) -> DataFrame:
@@ -27,20 +27,15 @@ def shape_lengths(shapes: DataFrame) -> DataFrame:
     different coordinates.
     """
     key = ["_category", "shape_id"]
-    counts = shapes.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("n_points"),
-        F.max(F.when(c("pt_sequence").isNull() | c("lat").isNull() | c("lon").isNull(), 1).otherwise(0)).alias("_bad"))
-    points = shapes.where(c("pt_sequence").isNotNull() & c("lat").isNotNull() & c("lon").isNotNull()) \
-        .select(*key, "pt_sequence", "lat", "lon").distinct()
-    clash = points.groupBy(*key, "pt_sequence").agg(F.count(F.lit(1)).alias("_m")) \
-        .groupBy(*key).agg(F.max(c("_m") > 1).alias("_clash"))
+    points = shapes.groupBy(*key, "pt_sequence", "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*key).orderBy("pt_sequence")
-    legs = points.select(*key, haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), c("lat"), c("lon")).alias("_d"))
-    length = legs.groupBy(*key).agg(F.coalesce(F.sum("_d"), F.lit(0.0)).alias("_len"))
-    out = counts.join(length, key, "left").join(clash, key, "left")
-    bad = (c("_bad") == 1) | F.coalesce(c("_clash"), F.lit(False))
-    return out.select(*key, c("n_points").cast("long"),
-                      F.when(bad, F.lit(None).cast("double")).otherwise(F.coalesce("_len", F.lit(0.0))).alias("length_km"))
+    unclear = (c("pt_sequence").isNull() | c("lat").isNull() | c("lon").isNull()
+               | F.coalesce(F.lag("pt_sequence").over(w) == c("pt_sequence"), F.lit(False)))
+    legs = points.select(*key, "_n", unclear.alias("_unclear"),
+                         haversine_km(F.lag("lat").over(w), F.lag("lon").over(w), c("lat"), c("lon")).alias("_km"))
+    return legs.groupBy(*key).agg(
+        F.sum("_n").alias("n_points"),
+        F.when(~F.max("_unclear"), F.coalesce(F.sum("_km"), F.lit(0.0))).alias("length_km"))
 
 
 def trip_durations(stop_times: DataFrame) -> DataFrame:

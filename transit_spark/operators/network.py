@@ -42,17 +42,18 @@ def line_summary(routes: DataFrame, stop_times: DataFrame) -> DataFrame:
             .agg(F.count("stop_id").cast("long").alias("num_stations")))
 
 
-def approx_line_summary(routes: DataFrame, stop_times: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_line_summary(routes: DataFrame, stop_times: DataFrame, log_size: int = 14) -> DataFrame:
     """Line table with an estimated station count, for feeds too large for exact distinct counts.
 
-    Each line's stops are counted by a HyperLogLog++ sketch merged from
-    per-partition partials, so no stop id is shuffled; relative standard error
-    ``rsd``.
+    Each line's stops are counted by a HyperLogLog sketch of ``2 ** log_size``
+    registers merged from per-partition partials, so no stop id is shuffled.
+    Its relative standard error is 1.04 / 2 ** (log_size / 2); small sketches
+    list their values, so lines of few stations are counted exactly.
     """
     lines = routes.select("_category", *LINE_FIELDS).distinct()
     estimates = (stop_times.where(c("route_id").isNotNull())
                  .groupBy("_category", c("route_id").alias("_line"))
-                 .agg(F.approx_count_distinct("stop_id", rsd).alias("_n")))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("stop_id", log_size)).alias("_n")))
     cond = (lines["_category"] == estimates["_category"]) & (lines["short_name"] == estimates["_line"])
     return (lines.join(estimates, cond, "left")
             .select(lines["*"], F.coalesce(estimates["_n"], F.lit(0)).cast("double").alias("num_stations_approx")))

@@ -91,65 +91,44 @@ def _counts(df: DataFrame, anomaly: str, n: str = "n") -> DataFrame:
 def band_anomalies(frequencies: DataFrame) -> DataFrame:
     """Per trip, counts of null, reversed, non-positive, repeated, touching and overlapping headway bands.
 
-    Touching pairs are counted by matching band ends to band starts on
-    ``(trip, instant)``; overlapping pairs by a sweep over each trip's
-    distinct valid bands ordered by time, so no pair list is built.
+    Bands count as equal when their seconds and headway are. Pairs are counted
+    by a sweep over the instants at which a trip's distinct valid bands start
+    or end, so no pair list is built.
     """
-    f = frequencies.where(c("trip_id").isNotNull())
+    key = ["_category", "trip_id"]
     s, e, h = c("start_seconds"), c("end_seconds"), c("headway_secs")
     null_field = s.isNull() | e.isNull() | h.isNull()
-    simple = f.groupBy("_category", "trip_id").agg(
-        F.sum(F.when(null_field, 1).otherwise(0)).alias("null_field"),
-        F.sum(F.when(~null_field & (e < s), 1).otherwise(0)).alias("reversed"),
-        F.sum(F.when(h <= 0, 1).otherwise(0)).alias("bad_headway"))
-    band = ["_category", "trip_id", "start_time", "end_time", "headway_secs", "start_seconds", "end_seconds"]
-    repeated = (f.groupBy(*band).agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("_category", "trip_id").agg(F.sum(c("_n") - 1).alias("n")))
-    valid = (f.where(~null_field & (e >= s) & (h > 0))
-             .select("_category", "trip_id", "start_seconds", "end_seconds", "headway_secs").distinct())
-    ends = valid.groupBy("_category", "trip_id", c("end_seconds").alias("t")).agg(F.count(F.lit(1)).alias("n_end"))
-    starts = valid.groupBy("_category", "trip_id", c("start_seconds").alias("t")).agg(
-        F.count(F.lit(1)).alias("n_start"))
-    points = valid.where(s == e).groupBy("_category", "trip_id", c("start_seconds").alias("t")).agg(
-        F.count(F.lit(1)).alias("n_point"))
-    touching = (ends.join(starts, ["_category", "trip_id", "t"])
-                .join(points, ["_category", "trip_id", "t"], "left")
-                .groupBy("_category", "trip_id")
-                .agg(F.sum(c("n_end") * c("n_start") - F.coalesce(c("n_point"), F.lit(0))).alias("n")))
-    overlap = _overlapping_pairs(valid)
+    bands = frequencies.groupBy(*key, "start_seconds", "end_seconds", "headway_secs").agg(
+        F.count(F.lit(1)).alias("copies"))
+    simple = bands.groupBy(*key).agg(
+        F.sum(F.when(null_field, c("copies")).otherwise(0)).alias("null_field"),
+        F.sum(F.when(~null_field & (e < s), c("copies")).otherwise(0)).alias("reversed"),
+        F.sum(F.when(h <= 0, c("copies")).otherwise(0)).alias("bad_headway"),
+        F.sum(c("copies") - 1).alias("repeated"))
+    pairs = _band_pairs(bands.where(~null_field & (e >= s) & (h > 0)))
     return reduce(DataFrame.unionByName, [
-        _counts(simple, "null_field", "null_field"), _counts(simple, "reversed", "reversed"),
-        _counts(simple, "bad_headway", "bad_headway"), _counts(repeated, "repeated"),
-        _counts(touching, "touching"), _counts(overlap, "overlap")])
+        *[_counts(simple, name, name) for name in ("null_field", "reversed", "bad_headway", "repeated")],
+        *[_counts(pairs, name, name) for name in ("touching", "overlap")]])
 
 
-def _overlapping_pairs(valid: DataFrame) -> DataFrame:
-    # Pairs of distinct valid bands whose intervals share a positive length:
-    # for each band b of positive length, bands a starting strictly before b
-    # and ending after b starts, plus pairs among positive-length bands that
-    # start at the same instant.
+def _band_pairs(valid: DataFrame) -> DataFrame:
+    """Touching pairs (one ends where the other starts) and overlapping pairs (they share a positive length)."""
     key = ["_category", "trip_id"]
-    events = valid.select(*key, c("start_seconds").alias("t"), F.lit(1).alias("is_start"), F.lit(0).alias("is_end"),
-                          F.when(c("start_seconds") == c("end_seconds"), 1).otherwise(0).alias("is_point")) \
-        .unionByName(valid.select(*key, c("end_seconds").alias("t"), F.lit(0).alias("is_start"),
-                                  F.lit(1).alias("is_end"), F.lit(0).alias("is_point")))
-    per_t = events.groupBy(*key, "t").agg(F.sum("is_start").alias("s_at"), F.sum("is_end").alias("e_at"),
-                                         F.sum("is_point").alias("p_at"))
-    w_before = Window.partitionBy(*key).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy(*key).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_t.select(*key, "t", "p_at",
-                       F.coalesce(F.sum("s_at").over(w_before), F.lit(0)).alias("starts_before"),
-                       F.sum("e_at").over(w_upto).alias("ends_upto"))
-    active_before = c("starts_before") - (c("ends_upto") - c("p_at"))
-    positive = valid.where(c("end_seconds") > c("start_seconds"))
-    crossing = (positive.join(cum, [positive["_category"] == cum["_category"], positive["trip_id"] == cum["trip_id"],
-                                    positive["start_seconds"] == cum["t"]])
-                .groupBy(positive["_category"], positive["trip_id"])
-                .agg(F.sum(active_before).alias("_cross")))
-    same_start = (positive.groupBy("_category", "trip_id", "start_seconds").agg(F.count(F.lit(1)).alias("_m"))
-                  .groupBy("_category", "trip_id").agg(F.sum(c("_m") * (c("_m") - 1) / 2).alias("_same")))
-    return (crossing.join(same_start, key, "full")
-            .select(*key, (F.coalesce("_cross", F.lit(0)) + F.coalesce("_same", F.lit(0))).cast("long").alias("n")))
+    is_point = (c("start_seconds") == c("end_seconds")).cast("long")
+    events = valid.select(*key, F.inline(F.array(
+        F.struct(c("start_seconds").alias("t"), F.lit(1).alias("starts"), F.lit(0).alias("ends"),
+                 is_point.alias("points")),
+        F.struct(c("end_seconds").alias("t"), F.lit(0).alias("starts"), F.lit(1).alias("ends"),
+                 F.lit(0).cast("long").alias("points")))))
+    instants = events.groupBy(*key, "t").agg(*[F.sum(n).alias(n) for n in ("starts", "ends", "points")])
+    upto = Window.partitionBy(*key).orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    # Bands that started before this instant and end after it.
+    running = (F.sum("starts").over(upto) - c("starts")) - (F.sum("ends").over(upto) - c("points"))
+    fresh = c("starts") - c("points")
+    return instants.select(*key, (c("starts") * c("ends") - c("points")).alias("touching"),
+                           (fresh * running + F.floor(fresh * (fresh - 1) / 2)).alias("overlap")) \
+        .groupBy(*key).agg(F.sum("touching").alias("touching"), F.sum("overlap").alias("overlap"))
+
 
 
 def trip_time_anomalies(stop_times: DataFrame) -> DataFrame:

@@ -83,8 +83,13 @@ TRIP_FIELDS = ["route_id", "service_id", "direction_id", "headsign"]
 
 
 def trip_bands(frequencies: DataFrame, trips: DataFrame) -> DataFrame:
-    """Bands of every trip with the trip's line, service, direction and headsign (one row per band and trip row)."""
-    return (frequencies.select("_category", "trip_id", "start_seconds", "end_seconds", "headway_secs")
+    """Bands of every trip with the trip's line, service, direction and headsign (one row per band and trip row).
+
+    A non-positive headway stops the job even if its trip is unknown.
+    """
+    headway = c("headway_secs")
+    checked = F.when(headway <= 0, headway_guard(headway, c("trip_id"))).otherwise(headway)
+    return (frequencies.select("_category", "trip_id", "start_seconds", "end_seconds", checked.alias("headway_secs"))
             .join(trips.select("_category", "trip_id", *TRIP_FIELDS), TRIP_KEY))
 
 

@@ -33,6 +33,9 @@ from transit_spark.sources.tables import read_raw, table_path
 
 c = F.col
 
+LOADS = "loaded_batches"
+LOADS_SCHEMA = "complete boolean, _category string, _batch_id string"
+
 
 class StrictTypingError(ValueError):
     """A value of a chosen snapshot would not survive strict typing."""
@@ -50,25 +53,43 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, warehouse: str,
     Members are parsed and aligned by header name on executors, staged once in
     the shared checkpoint folder (so the eight table writes do not re-read the
     archives), then appended per ``(_category, _batch_id)``; a batch that is
-    loaded again replaces its earlier rows.
+    loaded again replaces its earlier rows in all eight tables. A batch counts
+    as loaded only once all of them are written.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     micros = int(loaded_at.timestamp() * 1_000_000)
     catalog = A.archive_catalog(archives)
     staging = scratch_path(spark, "ingest-staging")
     A.align_to_contract(archives).write.partitionBy("table_name").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(A.ALIGNED_SCHEMA).parquet(staging)
+    batches = catalog.select("_category", "_batch_id").distinct()
+    _record_loads(batches, warehouse, complete=False)
     for table in TABLES:
         rows = staged.where(c("table_name") == table).select(
             *[c("values")[i].alias(col) for i, col in enumerate(COLUMNS[table])],
             "_category", "_batch_id", F.timestamp_micros(F.lit(micros)).alias("_loaded_at"))
         _write_partitioned(rows, table_path(warehouse, raw_table_name(table)), ["_category", "_batch_id"])
     counts = staged.groupBy("_category", "_batch_id", "table_name").agg(F.count(F.lit(1)).alias("n_rows"))
-    batches = catalog.select("_category", "_batch_id").distinct()
     grid = batches.select("*", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
-    return (grid.join(counts, ["_category", "_batch_id", "table_name"], "left")
-            .select("_category", "_batch_id", "table_name",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+    audit = (grid.join(counts, ["_category", "_batch_id", "table_name"], "left")
+             .select("_category", "_batch_id", "table_name",
+                     F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+    for cat, batch, table, _ in audit.where("n_rows = 0").toLocalIterator():
+        earlier = os.path.join(table_path(warehouse, raw_table_name(table)), f"_category={cat}", f"_batch_id={batch}")
+        if path_exists(spark, earlier):
+            _empty(spark.createDataFrame([], raw_schema(table)).drop("_category", "_batch_id"), earlier)
+    _record_loads(batches, warehouse, complete=True)
+    return audit
+
+
+def _empty(like: DataFrame, path: str) -> None:
+    like.where(F.lit(False)).write.mode("overwrite").parquet(path)
+
+
+def _record_loads(batches: DataFrame, warehouse: str, complete: bool) -> None:
+    """Note that the load of these batches has begun, or that all their tables are written."""
+    _write_partitioned(batches.withColumn("complete", F.lit(complete)), table_path(warehouse, LOADS),
+                       ["_category", "_batch_id"])
 
 
 def snapshot_violations(feed: Feed, limit: int = 20) -> list:
@@ -128,8 +149,7 @@ def _replace_per_feed(spark: SparkSession, df: DataFrame, path: str, feeds: list
     present = {r[0] for r in df.select("_category").distinct().collect()}
     for cat in feeds:
         if cat not in present:
-            empty = df.where(F.lit(False)).drop("_category")
-            empty.write.mode("overwrite").parquet(os.path.join(path, f"_category={cat}"))
+            _empty(df.drop("_category"), os.path.join(path, f"_category={cat}"))
 
 
 def build_serving(spark: SparkSession, warehouse: str, feeds: list[str] | None = None) -> DataFrame:
@@ -182,7 +202,7 @@ def refresh_feeds(spark: SparkSession, archives: DataFrame, warehouse: str,
     The raw history is the warehouse's own raw tables plus any read-only
     ``history_roots`` (earlier histories in the same layout). Only archives
     whose (feed, batch) is in none of them are loaded, so a rerun adds no raw
-    rows; then the chosen feeds (default: every feed in the history) are
+    rows and repeats a load that was interrupted; then the chosen feeds (default: every feed in the history) are
     conformed and their serving tables rebuilt. Batch choices and strict
     typing are checked before any typed table is written.
     """
@@ -190,10 +210,13 @@ def refresh_feeds(spark: SparkSession, archives: DataFrame, warehouse: str,
     catalog = A.archive_catalog(archives)
     if categories is not None:
         catalog = catalog.where(c("_category").isin(list(categories)))
-    known = _loaded_batches(spark, roots + [warehouse])
+    known = _loaded_batches(spark, roots, warehouse)
     if known is not None:
         catalog = catalog.join(known, ["_category", "_batch_id"], "left_anti")
-    fresh = archives.join(catalog.select("path"), "path", "left_semi")
+    # Settled before loading, which changes the record that the choice was made by.
+    paths = scratch_path(spark, "new-archives")
+    catalog.select("path").write.parquet(paths)
+    fresh = archives.join(spark.read.schema("path string").parquet(paths), "path", "left_semi")
     if fresh.limit(1).count():
         ingest_archives(spark, fresh, warehouse, loaded_at)
     feed = Feed(spark, read_history(spark, roots + [warehouse]), categories)
@@ -213,8 +236,12 @@ def read_history(spark: SparkSession, roots: list[str]) -> dict[str, DataFrame]:
     return out
 
 
-def _loaded_batches(spark: SparkSession, roots: list[str]) -> DataFrame | None:
+def _loaded_batches(spark: SparkSession, roots: list[str], warehouse: str) -> DataFrame | None:
+    """Batches found in earlier histories, and those that the warehouse records as complete."""
     frames = []
+    if path_exists(spark, table_path(warehouse, LOADS)):
+        frames.append(spark.read.schema(LOADS_SCHEMA).parquet(table_path(warehouse, LOADS))
+                      .where("complete").select("_category", "_batch_id"))
     for root in roots:
         for table in TABLES:
             if path_exists(spark, table_path(root, raw_table_name(table))):
@@ -222,12 +249,3 @@ def _loaded_batches(spark: SparkSession, roots: list[str]) -> DataFrame | None:
     if not frames:
         return None
     return reduce(DataFrame.unionByName, frames).distinct()
-
-
-def copy_history(spark: SparkSession, history_root: str, warehouse: str) -> None:
-    """Write an existing raw history (any layout) into the partitioned layout of ``warehouse``."""
-    for table in TABLES:
-        src = table_path(history_root, raw_table_name(table))
-        if path_exists(spark, src):
-            _write_partitioned(read_raw(spark, history_root, table),
-                               table_path(warehouse, raw_table_name(table)), ["_category", "_batch_id"])

@@ -118,6 +118,20 @@ def _rows_as_lists(columns: list[pa.Array]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def _longest_record(archive: zipfile.ZipFile, info: zipfile.ZipInfo, n_fields: int, where: str) -> int:
+    """Bytes of the longest record, which may span lines inside quotes; a blank record is one field too few."""
+    longest = size = quotes = 0
+    with archive.open(info) as stream:
+        for line in stream:
+            size += len(line)
+            quotes += line.count(b'"')
+            if quotes % 2 == 0:
+                if size <= 2 and n_fields > 1 and not line.strip(b"\r\n"):
+                    raise ContractError(f"{where}: malformed CSV record (a blank line)")
+                longest, size = max(longest, size), 0
+    return max(longest, size)
+
+
 def parse_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, where: str,
                  block_size: int = 1 << 22) -> tuple[list[str] | None, Iterator[list[pa.Array]]]:
     """Header and a stream of record batches (as lists of string columns) of one member.
@@ -132,12 +146,17 @@ def parse_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, where: str,
     names = [f"f{i}" for i in range(len(header))]
 
     def batches():
+        longest = _longest_record(archive, info, len(names), where)
         with archive.open(info) as stream:
+            stream.readline()
+            if not stream.peek(1):
+                return
             try:
                 reader = pacsv.open_csv(
                     stream,
-                    read_options=pacsv.ReadOptions(column_names=names, skip_rows=1, block_size=block_size),
-                    parse_options=pacsv.ParseOptions(newlines_in_values=True, double_quote=True),
+                    read_options=pacsv.ReadOptions(column_names=names, block_size=max(block_size, longest)),
+                    parse_options=pacsv.ParseOptions(newlines_in_values=True, double_quote=True,
+                                                     ignore_empty_lines=False),
                     convert_options=pacsv.ConvertOptions(
                         column_types={n: pa.string() for n in names}, strings_can_be_null=True,
                         null_values=[""], quoted_strings_can_be_null=False))
