@@ -4,6 +4,7 @@ Layout under a warehouse folder:
 
 * ``raw_<table>.parquet/_category=<feed>/_batch_id=<batch>/`` — append-only history;
   a reload of a batch replaces that batch (dynamic partition overwrite).
+* ``loaded_batches.parquet`` — the batches whose load has begun, and whether it was finished.
 * ``<typed table>/_category=<feed>/`` — typed snapshot of each feed, replaced per feed.
 * ``dim_lines/`` and ``dim_stations/`` — serving tables, replaced per feed.
 
