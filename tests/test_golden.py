@@ -146,6 +146,17 @@ def test_bulk_equals_single(spark, parts):
     assert reasons == {100: "bad_limit", 101: "unknown_station", 102: "null_category"}
 
 
+@pytest.mark.parametrize("hot_threshold", [0, 32])
+def test_a_board_of_any_length_ends_with_the_day(spark, parts, hot_threshold):
+    bands, calendar, stations = parts
+    as_of, longest = dt.datetime(2024, 1, 8, 6, tzinfo=MYT), 2 ** 31 - 1
+    requests = spark.createDataFrame([(1, "demo", "S2", as_of, longest)], "request_id long, category string, "
+                                     "stop_id string, requested_at timestamp, max_rows int")
+    bulk = B.bulk_boards(requests, bands, calendar, stations, hot_threshold=hot_threshold).first()
+    single = B.station_board(spark, bands, calendar, stations, "demo", "S2", as_of, longest).first()
+    assert len(single.departures) > 0 and bulk.departures == single.departures
+
+
 def test_latest_snapshot_prefers_greatest_batch_then_newest_load(spark):
     old = raw_tables(spark, batch_id="20240101T000000Z", loaded_at=dt.datetime(2024, 3, 1))
     new_first = raw_tables(spark, batch_id="20240201T000000Z", loaded_at=dt.datetime(2024, 2, 1))

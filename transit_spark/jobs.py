@@ -31,7 +31,7 @@ from transit_spark.operators import snapshot as P
 from transit_spark.operators.conform import CONFORMERS
 from transit_spark.plans import export as X
 from transit_spark.plans import warehouse as W
-from transit_spark.session import scratch_path
+from transit_spark.session import scratch_path, stored_once
 from transit_spark.sources import archives as A
 from transit_spark.sources.tables import read_all_raw, read_archives, read_requests, table_path
 from transit_spark.streaming import jobs as T
@@ -222,14 +222,17 @@ def station_board(spark: SparkSession, root: str, category: str = CATEGORY, stop
 
 
 def bulk_boards(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Write the boards of all requests as a table and return it read back."""
     feed = _feed(spark, root)
     stations = N.station_rollup(feed.dim_stops)
-    return B.bulk_boards(read_requests(spark, root), _bands(feed), feed.dim_calendar, stations, zone)
+    boards = B.bulk_boards(read_requests(spark, root), _bands(feed), feed.dim_calendar, stations, zone)
+    return stored_once(boards, "boards")
 
 
 def invalid_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Write the requests that cannot be served as a quarantine table and return it read back."""
     stations = N.station_rollup(_feed(spark, root).dim_stops)
-    return B.invalid_requests(read_requests(spark, root), stations)
+    return stored_once(B.invalid_requests(read_requests(spark, root), stations), "quarantine")
 
 
 # Service-day analytics --------------------------------------------------------------------------

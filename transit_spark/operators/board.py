@@ -5,7 +5,8 @@ becomes a feed-local service date, weekday and second of the day (default zone
 ``+08:00``); only that service day is searched, so runs of yesterday's service
 past midnight never appear.
 
-Nothing expands a whole day. Each request is joined to the compact
+A single board takes the first ``k`` departures of its stop's day. For many
+requests nothing expands a whole day unless a stop is in demand. Each request is joined to the compact
 ``(band, stop visit)`` schedule of its stop and active services, and each such
 pair yields only its runs ``n0 .. n0 + k - 1`` where ``n0`` is the first run
 reaching the stop at or after now. Ranking those candidates per request gives
@@ -86,6 +87,30 @@ OUTPUT_FIELDS = ["trip_id", "route_id", "service_id", "direction_id", "headsign"
                  "predicted_seconds", "short_name", "long_name", "color"]
 
 
+def _in_service(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Services running on each feed and date; a service listed twice runs twice."""
+    day = c("service_date")
+    return (days.join(calendar, "_category")
+            .where(weekday_flag(day) & (c("start_date") <= day) & (c("end_date") >= day))
+            .select("_category", "service_date", "service_id"))
+
+
+def _departures(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Every departure of (band, stop visit) rows, with the columns ``keep`` in front."""
+    index = run_index_range(c("start_seconds"), c("end_seconds"), c("headway_secs"), c("trip_id"))
+    seconds = c("start_seconds").cast("long") + c("n") * c("headway_secs") + c("offset_seconds")
+    return rows.withColumn("n", F.explode(index)).withColumn("predicted_seconds", seconds).select(*keep, *OUTPUT_FIELDS)
+
+
+def ranked_for_one(key: DataFrame, bands: DataFrame, calendar: DataFrame, limit: int) -> DataFrame:
+    """Ranked next departures for a table of one board key whose ``k`` is ``limit``."""
+    active = _in_service(key.select("_category", "service_date"), calendar)
+    rows = key.join(active, ["_category", "service_date"]).join(bands, ["_category", "stop_id", "service_id"])
+    order = [c(x).asc_nulls_last() for x in RANK_ORDER]
+    board = _departures(rows, KEY).where(c("predicted_seconds") >= c("now_seconds")).orderBy(*order).limit(limit)
+    return _finish(board.withColumn("rank", F.row_number().over(Window.partitionBy(*KEY).orderBy(*order))))
+
+
 def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame,
                     hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
     """Ranked next departures for each distinct board key.
@@ -98,11 +123,7 @@ def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame,
     keys are answered from bounded per-key candidates. Both give the same board.
     """
     wanted = keys.where(c("k") > 0)
-    days = wanted.select("_category", "service_date").distinct()
-    active = (days.join(calendar, "_category")
-              .where(weekday_flag(c("service_date")) & (c("start_date") <= c("service_date"))
-                     & (c("end_date") >= c("service_date")))
-              .select("_category", "service_date", "service_id"))
+    active = _in_service(wanted.select("_category", "service_date").distinct(), calendar)
     stop_day = ["_category", "stop_id", "service_date"]
     hot = (wanted.groupBy(*stop_day).agg(F.count(F.lit(1)).alias("_n"))
            .where(c("_n") > F.lit(hot_threshold)).select(*stop_day))
@@ -160,13 +181,7 @@ def _ranked_by_timeline(keys: DataFrame, stop_days: DataFrame, bands: DataFrame,
     # entries starting after the departures that leave before ``now``.
     stop_day = ["_category", "stop_id", "service_date"]
     rows = stop_days.join(active, ["_category", "service_date"]).join(bands, ["_category", "stop_id", "service_id"])
-    runs = rows.select(
-        *stop_day, "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
-        "short_name", "long_name", "color", "start_seconds", "headway_secs", "offset_seconds",
-        F.explode(run_index_range(c("start_seconds"), c("end_seconds"), c("headway_secs"), c("trip_id")))
-        .alias("n"))
-    departures = runs.withColumn(
-        "predicted_seconds", c("start_seconds").cast("long") + c("n") * c("headway_secs") + c("offset_seconds"))
+    departures = _departures(rows, stop_day)
     order = Window.partitionBy(*stop_day).orderBy(*[c(x).asc_nulls_last() for x in RANK_ORDER])
     timeline = departures.select(*stop_day, *OUTPUT_FIELDS, F.row_number().over(order).alias("_idx"),
                                  F.floor(c("predicted_seconds") / 60).cast("long").alias("_minute"))
@@ -177,15 +192,19 @@ def _ranked_by_timeline(keys: DataFrame, stop_days: DataFrame, bands: DataFrame,
                              .alias("_minute"))
     before = Window.partitionBy(*stop_day).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     prefix = (dense.join(per_minute, stop_day + ["_minute"], "left")
-              .select(*stop_day, "_minute", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_before")))
+              .select(*stop_day, "_minute", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_before"),
+                      F.sum("_m").over(Window.partitionBy(*stop_day)).alias("_total")))
     keyed = keys.withColumn("_minute", F.floor(c("now_seconds") / 60).cast("long"))
     same_minute = (keyed.join(timeline.select(*stop_day, "_minute", "predicted_seconds"), stop_day + ["_minute"])
                    .where(c("predicted_seconds") < c("now_seconds"))
                    .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_within")))
     starts = (keyed.join(prefix, stop_day + ["_minute"])
               .join(same_minute, KEY, "left")
-              .select(*KEY, (c("_before") + F.coalesce("_within", F.lit(0)) + 1).alias("_start")))
-    wanted = starts.select(*KEY, "_start", F.explode(F.sequence(F.lit(0), c("k") - 1)).alias("_j")) \
+              .select(*KEY, (c("_before") + F.coalesce("_within", F.lit(0)) + 1).alias("_start"), "_total")
+              .where(c("_start") <= c("_total")))
+    # A board ends with the day's departures, however many rows were asked for.
+    last = F.least(c("k") - 1, c("_total") - c("_start"))
+    wanted = starts.select(*KEY, "_start", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_j")) \
         .select(*KEY, (c("_start") + c("_j")).alias("_idx"), (c("_j") + 1).alias("rank"))
     return _finish(wanted.join(timeline, stop_day + ["_idx"]))
 
@@ -220,8 +239,8 @@ def next_departures(spark: SparkSession, bands: DataFrame, calendar: DataFrame,
                     stop_id: str, as_of: dt.datetime, limit: int = DEFAULT_LIMIT,
                     zone: str = DEFAULT_ZONE) -> DataFrame:
     """The next ``limit`` departures at one stop and instant, over all lines and directions."""
-    keys = request_keys(single_request(spark, category, stop_id, as_of, limit), zone).select(*KEY)
-    return ranked_for_keys(keys, bands, calendar).select(
+    key = request_keys(single_request(spark, category, stop_id, as_of, limit), zone).select(*KEY)
+    return ranked_for_one(key, bands, calendar, check_limit(limit)).select(
         "rank", "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
         "predicted_seconds", "short_name", "long_name", "color", "minutes_away")
 
@@ -265,7 +284,11 @@ def bulk_boards(requests: DataFrame, bands: DataFrame, calendar: DataFrame, stat
     """One board per distinct request; non-servable requests carry their status and null board fields."""
     classified = classify_requests(requests, stations, zone)
     keys = classified.where(c("status") == "ok").select(*KEY).distinct()
-    boards = _board_entries(ranked_for_keys(keys, bands, calendar, hot_threshold))
+    return _boards(classified, ranked_for_keys(keys, bands, calendar, hot_threshold))
+
+
+def _boards(classified: DataFrame, ranked: DataFrame) -> DataFrame:
+    boards = _board_entries(ranked)
     ok = c("status") == "ok"
     empty = F.array().cast(T.ArrayType(BOARD_ENTRY))
     joined = classified.join(boards, KEY, "left")
@@ -285,7 +308,8 @@ def station_board(spark: SparkSession, bands: DataFrame, calendar: DataFrame, st
         known = stations.where((c("_category") == category) & (c("stop_id") == stop_id)).limit(1).count()
         if not known:
             raise UnknownStationError(f"unknown station {stop_id!r} in feed {category!r}")
-    board = bulk_boards(request, bands, calendar, stations, zone)
+    ranked = ranked_for_one(request_keys(request, zone).select(*KEY), bands, calendar, check_limit(limit))
+    board = _boards(classify_requests(request, stations, zone), ranked)
     return board.select(
         c("category").alias("_category"), "stop_id", "name", F.lit("scheduled").alias("source"),
         "server_time", "departures")

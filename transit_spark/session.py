@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. UTC keeps instants and partition values stable;
 # adaptive execution re-plans joins and coalesces shuffle partitions at run time.
@@ -69,6 +69,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new folder under the shared checkpoint root and read it back."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store), via Hadoop's FileSystem."""
     jvm = spark.sparkContext._jvm
