@@ -1,6 +1,7 @@
 """Text operators on small tables built here. All texts, names and credentials are made up for the tests."""
 
 import os
+import pkgutil
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def test_licences_come_from_the_nearest_directory(spark):
                    4: ("MIT", "inherited", ""), 5: ("Apache-2.0", "own", "a/"), 6: (None, None, None)}
 
 
+def test_licences_are_found_in_whole_texts_and_headers():
+    matcher = licenses.LicenseMatcher({"": 9.0, "the": 1.5, "with": 2.0, "under": 4.0, "of": 1.5, "and": 1.5, "to": 1.5})
+    for name in ("MIT", "Apache-2.0", "GPL-3.0", "BSD-3-Clause", "MPL-2.0"):
+        text = pkgutil.get_data("transit_spark.llm", f"license_texts/{name}.txt").decode()
+        assert matcher.match("Copyright (c) 2024 Jane Doe\n\n" + text)[0] == name
+    header = """# This program is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or"""
+    assert matcher.match(header)[0] == "GPL-3.0"
+    assert matcher.match("// Copyright (c) 2024 Jane Doe. Licensed under the MIT License.") == ("MIT", 1.0)
+    assert matcher.match("It works with the MIT License and permission of the owner.") == (None, None)
+
+
 def test_classifiers_separate_held_out_documents(spark):
     random = np.random.default_rng(3)
     texts, marks = [], []
