@@ -157,6 +157,23 @@ def test_licences_are_found_in_whole_texts_and_headers():
     assert matcher.match("It works with the MIT License and permission of the owner.") == (None, None)
 
 
+def test_relatives_of_a_licence_are_told_apart():
+    matcher = licenses.LicenseMatcher({"": 9.0})
+    for notice, name in {
+            "This program is free software under the GNU General Public License version 2.": "GPL-2.0",
+            "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+            "Licensed under the GNU Lesser General Public License v3.0": "LGPL-3.0",
+            "Licensed under the GNU Library General Public License version 2": None,
+            "Licensed under the GNU Affero General Public License version 3": "AGPL-3.0",
+            "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0.": None}.items():
+        assert matcher.match(notice)[0] == name, notice
+    for name in ("GPL-2.0", "LGPL-2.1", "LGPL-3.0", "CC-BY-SA-4.0"):
+        assert matcher.match(pkgutil.get_data("transit_spark.llm", f"license_texts/{name}.txt").decode())[0] == name
+    bsd = pkgutil.get_data("transit_spark.llm", "license_texts/BSD-3-Clause.txt").decode()
+    two_clauses = bsd[:bsd.index("3. Neither")] + bsd[bsd.index("THIS SOFTWARE"):]
+    assert matcher.match(bsd)[0] == "BSD-3-Clause" and matcher.match(two_clauses)[0] == "BSD-2-Clause"
+
+
 def test_classifiers_separate_held_out_documents(spark):
     random = np.random.default_rng(3)
     texts, marks = [], []

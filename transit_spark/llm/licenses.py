@@ -43,7 +43,12 @@ NAMES = {
     "MIT": r"(?:mit|expat)[ -]license|(?<=spdx-license-identifier )mit",
     "Apache-2.0": r"apache (?:software |public )?license (?:version )?2(?:\.0)?|apache(?:-| | version )2(?:\.0)?(?: license)?"
                   r"|version 2(?:\.0)? of the apache license",
+    "GPL-2.0": _gnu("(?<!lesser )(?<!library )(?<!affero )general", "gpl", r"2(?:\.0)?"),
     "GPL-3.0": _gnu("(?<!lesser )(?<!library )(?<!affero )general", "gpl", r"3(?:\.0)?"),
+    "LGPL-2.1": _gnu("lesser general", "lgpl", r"2\.1"),
+    "LGPL-3.0": _gnu("lesser general", "lgpl", r"3(?:\.0)?"),
+    "AGPL-3.0": _gnu("affero general", "agpl", r"3(?:\.0)?"),
+    "BSD-2-Clause": r"(?:(?:2|two)-clause|simplified) bsd(?: license)?|bsd[ -](?:2|two)-clause(?: license)?",
     "BSD-3-Clause": r"(?:(?:3|three)-clause|new|modified|revised) bsd(?: license)?|bsd[ -](?:3|three)-clause(?: license)?",
     "MPL-2.0": r"mozilla public license (?:mpl )?(?:version )?2(?:\.0)?|mpl(?:-| | version )2(?:\.0)?",
     "CC-BY-4.0": _creative_commons("by", "attribution"),
@@ -78,10 +83,11 @@ class WholeText:
 BSD_OPENING = "redistribution and use in source and binary forms"
 TEXTS = {
     "MIT": WholeText("MIT", "permission is hereby granted free of charge", ("shall be included in all",), ("good not evil",)),
+    "BSD-2-Clause": WholeText("BSD-3-Clause", BSD_OPENING, lacks=("endorse or promote", "all advertising materials")),
     "BSD-3-Clause": WholeText("BSD-3-Clause", BSD_OPENING, ("endorse or promote",), ("all advertising materials",)),
     **{name: WholeText(file, NAMES[name]) for name, file in {
-        "Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3.0",
-        "MPL-2.0": "MPL-2.0", "CC-BY-4.0": "CC-BY-SA-4.0",
+        "Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2.0", "GPL-3.0": "GPL-3.0", "LGPL-2.1": "LGPL-2.1",
+        "LGPL-3.0": "LGPL-3.0", "AGPL-3.0": "GPL-3.0", "MPL-2.0": "MPL-2.0", "CC-BY-4.0": "CC-BY-SA-4.0",
         "CC-BY-SA-4.0": "CC-BY-SA-4.0", "CC-BY-NC-4.0": "CC-BY-SA-4.0"}.items()},
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
