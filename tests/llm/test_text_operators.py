@@ -68,6 +68,16 @@ def test_quality_rules_spare_good_documents(spark):
     assert quality_rules.apply_rules(features, few).where("doc_id >= 2500 and not kept").count() == 0
 
 
+def test_quality_rules_learn_from_a_few_hundred_documents(spark):
+    # Made-up texts: 300 labelled good ones in a rare language, and bad ones full of marks.
+    good = [(i, " ".join(WORDS[i:i + 40]), "fi") for i in range(300)]
+    bad = [(i, " ".join(w + mark for w in WORDS[:40]), "fi") for i, mark in ((300, "###"), (301, "!!!"))]
+    features = quality_rules.text_features(spark.createDataFrame(good + bad, "doc_id long, text string, lang string"))
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    verdicts = quality_rules.apply_rules(features, quality_rules.choose_cutoffs(features, labels))
+    assert sorted(r.doc_id for r in verdicts.where("not kept").collect()) == [300, 301]
+
+
 def test_repeated_lines_stay_in_the_smallest_document(spark):
     docs = spark.createDataFrame([
         (3, "A shared LINE here\nown line of three", "x"), (1, "  a shared line here\nshort\na shared line here", "x"),

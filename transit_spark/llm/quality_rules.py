@@ -1,15 +1,19 @@
 """Quality rules whose cutoffs come with a guarantee against rejecting good documents.
 
 Every rule compares one feature with a cutoff. For each stratum of documents,
-cutoffs are tried from lenient to strict on labelled good documents. A cutoff
-passes while an exact binomial test shows that its true false-rejection rate is
-below the rule's share of the risk; the first failure ends the search. Testing
-in a fixed order needs no correction within a rule, and a Bonferroni correction
-covers all strata and rules together.
+the rules are tightened one step at a time, in a fixed order from lenient to
+strict. A step passes while an exact binomial test on labelled good documents
+shows that all rules together, with the cutoffs reached so far, truly reject
+fewer of them than allowed; the first failure ends the search. Testing in a
+fixed order needs no correction within a stratum, and a Bonferroni correction
+covers the strata.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,12 @@ CUTOFFS = {
     "repeat_rate": (0.9, 0.7, 0.5, 0.35, 0.2, 0.1),
     "line_repeat_rate": (0.9, 0.7, 0.5, 0.35, 0.2),
 }
+# The order in which cutoffs are tightened. Good prose repeats itself more often than it is full of marks, so the rules on
+# marks come first; within a pair the rules take turns, so that both have lenient cutoffs before either gets a strict one.
+TIGHTENING = tuple((rule, CUTOFFS[rule][turn])
+                   for pair in (("symbol_rate", "shout_rate"), ("line_repeat_rate", "repeat_rate"))
+                   for turn in range(max(len(CUTOFFS[rule]) for rule in pair))
+                   for rule in pair if turn < len(CUTOFFS[rule]))
 MAX_FALSE_REJECTION = 0.02
 CONFIDENCE = 0.95
 
@@ -101,21 +111,23 @@ def choose_cutoffs(features: DataFrame, labels: DataFrame, strata: tuple[str, ..
     """
     good = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
             .groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(label).alias("quality")).where("quality = 1"))
-    risk = max_false_rejection / len(CUTOFFS)
-    significance = (1 - confidence) / (len(CUTOFFS) * (len(strata) + 1))
-    rejected = {rule: F.array(*[F.count_if(F.col(rule) >= cutoff) for cutoff in cutoffs])
-                for rule, cutoffs in CUTOFFS.items()}
+    significance = (1 - confidence) / (len(strata) + 1)
+    # The cutoffs in force after each step; later steps reject whatever earlier ones do.
+    steps = [dict(TIGHTENING[:n]) for n in range(1, len(TIGHTENING) + 1)]
+    rejected = [F.count_if(reduce(or_, [F.col(rule) >= cutoff for rule, cutoff in step.items()])) for step in steps]
     counts = (features.join(good, "doc_id", "left_semi").groupBy("stratum")
-              .agg(F.count(F.lit(1)).alias("n_good"), *[value.alias(rule) for rule, value in rejected.items()]))
-
-    def strictest(rule: str, cutoffs: tuple[float, ...]) -> Column:
-        # Above the allowed rate no test can pass, which also bounds the sum.
-        passes = F.transform(rule, lambda k: F.when(k > risk * F.col("n_good"), F.lit(False)).otherwise(
-            binomial_tail(F.col("n_good"), k, risk) <= significance))
-        failed = F.array_position(passes, F.lit(False))
-        last = F.when(failed == 0, F.lit(len(cutoffs))).otherwise(failed - 1).cast("int")
-        return F.when(last > 0, F.element_at(F.array(*[F.lit(c) for c in cutoffs]), last))
-    return counts.select("stratum", "n_good", *[strictest(r, c).alias(f"{r}_cutoff") for r, c in CUTOFFS.items()])
+              .agg(F.count(F.lit(1)).alias("n_good"), F.array(*rejected).alias("rejected")))
+    # Above the allowed rate no test can pass, which also bounds the sum.
+    passes = F.transform("rejected", lambda k: F.when(k > max_false_rejection * F.col("n_good"), F.lit(False)).otherwise(
+        binomial_tail(F.col("n_good"), k, max_false_rejection) <= significance))
+    failed = F.array_position(passes, F.lit(False))
+    passed = counts.select("stratum", "n_good", F.when(failed == 0, F.lit(len(steps))).otherwise(failed - 1)
+                           .cast("int").alias("passed"))
+
+    def reached(rule: str) -> Column:
+        return F.when(F.col("passed") > 0, F.element_at(
+            F.array(*[F.lit(step.get(rule)).cast("double") for step in steps]), F.col("passed")))
+    return passed.select("stratum", "n_good", *[reached(rule).alias(f"{rule}_cutoff") for rule in CUTOFFS])
 
 
 def apply_rules(features: DataFrame, cutoffs: DataFrame) -> DataFrame:
