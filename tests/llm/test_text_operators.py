@@ -203,6 +203,15 @@ def test_classifiers_separate_held_out_documents(spark):
     assert all((quality.scorer().score(shouted[i]) < 0.5) == bool(marks[i]) for i in range(300, 400))
 
 
+def test_quality_of_a_text_without_blanks_depends_on_all_of_it():
+    # Made-up texts of one long word each, alike in their first 60 characters.
+    texts = ["漢字" * 30 + ending * 30 for ending in ("良い", "悪い")] * 20
+    model = quality_model.train_quality_model(texts, np.array([1.0, 0.0] * 20))
+    unseen = ["漢字" * 30 + ending * 29 for ending in ("良い", "悪い")]
+    good, bad = map(model.scorer().score, unseen)
+    assert good > 0.5 > bad
+
+
 def test_training_rows_ignore_null_and_repeated_ids(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (2, 1), (3, 1)], "doc_id long, quality int")

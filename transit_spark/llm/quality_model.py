@@ -24,15 +24,16 @@ from transit_spark.llm.text import with_columns
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 NGRAMS = (3, 4)
-MAX_WORD_CHARS = 40
 CACHED_WORDS = 300_000
+# Longer words, such as texts without blanks, hardly ever return and would fill the cache.
+MAX_CACHED_CHARS = 40
 # Stands for any word that follows itself; no text word holds a blank.
 REPEATED = b"= ="
 
 
 def subword_grams(word: str) -> list[bytes]:
-    """The character n-grams of a word with marked ends; of a very long word, those of its start."""
-    marked = f"<{word[:MAX_WORD_CHARS]}>".encode()
+    """The character n-grams of a whole word with marked ends."""
+    marked = f"<{word}>".encode()
     return [marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
 
 
@@ -83,7 +84,9 @@ class WordWeights(dict):
         grams = subword_grams(word)
         own = float(self.model.weights[crc32(word.encode()) % BUCKETS])
         # One complex number carries the sum and the count, so that a text needs a single pass.
-        self[word] = value = complex(own + sum(map(self.grams.__getitem__, grams)), 1 + len(grams))
+        value = complex(own + sum(map(self.grams.__getitem__, grams)), 1 + len(grams))
+        if len(word) <= MAX_CACHED_CHARS:
+            self[word] = value
         return value
 
     def score(self, text: str) -> float:
