@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transit_spark.session import stored_once
+
 c = F.col
 
 LINE_FIELDS = ["route_id", "short_name", "long_name", "mode", "color", "text_color", "status"]
@@ -79,12 +81,31 @@ def serving_counts(lines: DataFrame, stations: DataFrame) -> DataFrame:
                     F.coalesce("n_stations", F.lit(0)).cast("long").alias("n_stations")))
 
 
+def _numbered(rows: DataFrame, order: list[Column], purpose: str) -> DataFrame:
+    """Rows with their ``position`` within their feed, counted without bringing a whole feed into one task.
+
+    Rows are dealt out by ranges of the display order and numbered within each
+    range, after the rows of their feed in earlier ranges. They are stored in
+    between, as ranges come from samples and could differ when computed again.
+    """
+    ranged = stored_once(rows.repartitionByRange(c("_category").asc(), *order)
+               .withColumn("_range", F.spark_partition_id()), purpose)
+    # One row per feed and range.
+    sizes = ranged.groupBy("_category", "_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy("_category").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(c("_category").alias("_feed"), c("_range").alias("_at"),
+                          F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_category", "_range").orderBy(*order))
+    return (ranged.withColumn("_number", within)
+            .join(F.broadcast(starts), c("_category").eqNullSafe(c("_feed")) & (c("_range") == c("_at")))
+            .withColumn("position", (c("_start") + c("_number")).cast("int")))
+
+
 def list_lines(lines: DataFrame) -> DataFrame:
     """Lines of every feed in display order (mode, then short name; nulls last), numbered per feed."""
     order = [c(x).asc_nulls_last() for x in ["mode", "short_name", "route_id", "long_name", "color",
                                               "text_color", "status", "num_stations"]]
-    w = Window.partitionBy("_category").orderBy(*order)
-    return lines.select(F.row_number().over(w).alias("position"), "_category", *LINE_FIELDS, "num_stations")
+    return _numbered(lines, order, "lines").select("position", "_category", *LINE_FIELDS, "num_stations")
 
 
 def stations_on_route(stations: DataFrame, route_id: str | None) -> DataFrame:
@@ -99,8 +120,7 @@ def list_stations(stations: DataFrame, route_id: str | None = None) -> DataFrame
     chosen = stations_on_route(stations, route_id)
     order = [c(x).asc_nulls_last() for x in ["name", "stop_id", "lat", "lon", "mode",
                                               "wheelchair_accessible", "status"]]
-    w = Window.partitionBy("_category").orderBy(*order)
-    return chosen.select(F.row_number().over(w).alias("position"), "_category", *STATION_FIELDS, "route_ids")
+    return _numbered(chosen, order, "stations").select("position", "_category", *STATION_FIELDS, "route_ids")
 
 
 def station_names(stations: DataFrame) -> DataFrame:
