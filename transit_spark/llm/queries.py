@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_spark.llm import (decontamination, labelled, line_dedup, near_dedup, packing, quality_model, quality_rules,
-                               secrets, toxicity, warc)
+from transit_spark.llm import (centroids, decontamination, labelled, line_dedup, near_dedup, packing, quality_model,
+                               quality_rules, secrets, token_files, toxicity, warc)
 from transit_spark.session import scratch_path
 
 # Labelled documents that a classifier is trained on at most.
@@ -95,3 +95,19 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_records(index, with_payload=False).select(
         F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def centroid_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding, its distance from the centroid, and a digest of the centroid."""
+    placed = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents as sequence files and return what reading them back gives."""
+    docs = _table(spark, root, "documents")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    manifest = token_files.write_token_files(docs, tokenizer, scratch_path(spark, "token-files"))
+    return token_files.read_token_files(manifest, docs.schema["doc_id"].dataType).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
