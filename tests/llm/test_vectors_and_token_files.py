@@ -104,7 +104,7 @@ def test_token_files_round_trip(spark):
     for file in manifest.orderBy("first_token").collect():
         sequences = token_files.SequenceFile(file.path)
         assert file.n_tokens <= len(sequences) * 100 < file.n_tokens + 100
-        joined += [i for ids, mask in (sequences[n] for n in range(len(sequences))) for i in ids[mask == 1].tolist()]
+        joined += [i for ids, mask in (sequences[n] for n in range(len(sequences))) for i in ids[mask].tolist()]
     assert joined == [i for row in got for i in np.frombuffer(row.ids, "<u4").tolist()]
     empty = token_files.write_token_files(docs.limit(0), tokenizer, scratch_path(spark, "files"))
     assert token_files.read_token_files(empty).count() == 0

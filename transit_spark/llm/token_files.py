@@ -3,7 +3,7 @@
 A file holds one run of documents in ascending order of id, each followed by an
 end token, cut into sequences of equal length. ``ids`` and ``mask`` are
 fixed-size lists, so a sequence is a slice of the mapped file and nothing is
-copied. Only the last sequence of a file is padded, and its mask is 0 there.
+copied. Only the last sequence of a file is padded, and its mask is false there.
 ``documents`` names the documents that begin in a sequence and where.
 """
 
@@ -81,7 +81,7 @@ class SequenceWriter:
         self.id_type = id_type
         begin = pa.struct([("doc_id", id_type), ("offset", pa.int32())])
         self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(self.width), length)),
-                                 ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(begin))])
+                                 ("mask", pa.list_(pa.bool_(), length)), ("documents", pa.list_(begin))])
         self.file = ipc.new_file(self.stream, self.schema)
         self.pending: list[np.ndarray] = []
         self.begins: list[tuple[object, int]] = []
@@ -101,7 +101,7 @@ class SequenceWriter:
         """Write so many sequences of the waiting tokens, padding the last one if they run out."""
         ids = np.concatenate(self.pending)
         size = sequences * self.length
-        mask = (np.arange(size) < len(ids)).astype(np.uint8)
+        mask = np.arange(size) < len(ids)
         rest = ids[size:]
         ids = np.concatenate([ids[:size], np.zeros(max(size - len(ids), 0), self.width)])
         done = [begin for begin in self.begins if begin[1] < size]
@@ -128,7 +128,7 @@ class SequenceWriter:
 
 
 class SequenceFile:
-    """Random access to the sequences of a local file, which is mapped into memory and never copied."""
+    """Random access to the sequences of a local file, which is mapped into memory."""
 
     def __init__(self, path: str):
         self.reader = ipc.open_file(pa.memory_map(path.removeprefix("file:")))
@@ -141,12 +141,13 @@ class SequenceFile:
         return self.count
 
     def __getitem__(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one sequence."""
+        """Ids and mask of one sequence; the ids are a view of the file, the mask is unpacked from its bits."""
         if not 0 <= number < self.count:
             raise IndexError(number)
         batch = self.reader.get_batch(number // self.batch)
         low = number % self.batch * self.length
-        return tuple(batch.column(c).values.to_numpy()[low:low + self.length] for c in ("ids", "mask"))
+        ids, mask = (batch[name].values.slice(low, self.length) for name in ("ids", "mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 2,
@@ -226,7 +227,7 @@ def read_documents(path: str, first_token: int) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "start", "n_tokens", "ids"])
         for number in range(file.num_record_batches):
             batch, found = file.get_batch(number), []
-            tokens = int(batch["mask"].values.to_numpy().sum(dtype=np.int64))
+            tokens = batch["mask"].values.true_count
             ids = batch["ids"].values.to_numpy()[:tokens].astype("<u4")
             begins = batch["documents"].flatten()
             row = np.repeat(np.arange(batch.num_rows), np.diff(batch["documents"].offsets.to_numpy()))
