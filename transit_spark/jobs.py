@@ -19,6 +19,7 @@ from transit_spark.feed import Feed
 from transit_spark.functions.clock import DEFAULT_ZONE
 from transit_spark.contracts import TABLES
 from transit_spark.operators import board as B
+from transit_spark.operators import connections as C
 from transit_spark.operators import geometry as G
 from transit_spark.operators import graph as GR
 from transit_spark.operators import history as H
@@ -195,6 +196,10 @@ def interchange_stations(spark: SparkSession, root: str) -> DataFrame:
     return N.interchange_stations(_feed(spark, root).dim_stops)
 
 
+def nearest_connections(spark: SparkSession, root: str) -> DataFrame:
+    return C.nearest_connections(_feed(spark, root).dim_stops)
+
+
 # Boards -----------------------------------------------------------------------------------------
 
 def next_departures(spark: SparkSession, root: str, category: str = CATEGORY, stop_id: str = STOP_ID,
@@ -254,6 +259,17 @@ def departures_by_hour(spark: SparkSession, root: str, day: dt.date = DAY) -> Da
     return V.departures_by_hour(V.departures_on(_plain_bands(feed), feed.dim_calendar, day))
 
 
+def stop_line_departures(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
+    feed = _feed(spark, root)
+    return V.stop_line_departures(V.departures_on(_plain_bands(feed), feed.dim_calendar, day))
+
+
+def peak_vehicles(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
+    feed = _feed(spark, root)
+    return V.peak_vehicles(feed.fact_frequencies, feed.dim_trips, G.trip_durations(feed.fact_stop_times),
+                           feed.dim_calendar, day)
+
+
 def first_last_departures(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
     feed = _feed(spark, root)
     return V.first_last_departures(V.departures_on(_plain_bands(feed), feed.dim_calendar, day))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.functions.clock import format_hhmm
-from transit_spark.operators.schedule import (band_is_valid, bands_in_service, expand_stop_bands,
-                                              headway_guard, weekday_flag)
+from transit_spark.operators.schedule import (active_services, band_is_valid, bands_in_service, expand_stop_bands,
+                                              headway_guard, run_index_range, trip_bands, weekday_flag)
 
 c = F.col
 
@@ -111,3 +111,47 @@ def unserved_stations(stations: DataFrame, served: DataFrame) -> DataFrame:
 def departures_on(bands: DataFrame, calendar: DataFrame, day: dt.date) -> DataFrame:
     """Departures in service on ``day`` expanded from the compact schedule."""
     return expand_stop_bands(bands_in_service(bands, calendar, day))
+
+
+def stop_line_departures(departures: DataFrame) -> DataFrame:
+    """Departures per stop, line and service-day hour; a null line is a line of its own."""
+    return (departures.where(c("predicted_seconds").isNotNull())
+            .groupBy("_category", "stop_id", "route_id", F.floor(c("predicted_seconds") / 3600).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_departures")))
+
+
+def peak_vehicles(frequencies: DataFrame, trips: DataFrame, durations: DataFrame, calendar: DataFrame,
+                  day: dt.date) -> DataFrame:
+    """Most runs of every line under way in one second of ``day``, and the first such second.
+
+    A run is under way from its origin until its trip's duration has passed. The
+    changes of a line are added up hour by hour, and the hours' own peaks are then
+    raised by what was under way before them, so no task sweeps a whole line.
+    Runs of trips without a duration are left out; a repeated trip or band
+    repeats its runs, a repeated calendar row does not. ``peak_seconds`` is null
+    if no run takes any time.
+    """
+    services = active_services(calendar, day).distinct()
+    lasting = durations.where(c("duration_seconds").isNotNull()).select("_category", "trip_id", "duration_seconds")
+    bands = trip_bands(frequencies, trips).join(services, ["_category", "service_id"]).join(lasting, ["_category", "trip_id"])
+    runs = bands.select("_category", "route_id", "duration_seconds", "start_seconds", "headway_secs", F.explode(
+        run_index_range(c("start_seconds"), c("end_seconds"), c("headway_secs"), c("trip_id"))).alias("n"))
+    start = c("start_seconds").cast("long") + c("n") * c("headway_secs")
+    line = ["_category", "route_id"]
+    changes = (runs.select(*line, F.inline(F.array(
+        F.struct(start.alias("second"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct((start + c("duration_seconds")).alias("second"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+        .groupBy(*line, "second").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+        .withColumn("hour", F.floor(c("second") / 3600)))
+    change = c("starts") - c("ends")
+    in_hour = Window.partitionBy(*line, "hour").orderBy("second")
+    # The largest running sum of an hour and, of equal ones, the first.
+    hours = (changes.select(*line, "hour", "second", "starts", change.alias("change"), F.sum(change).over(in_hour).alias("sum"))
+             .groupBy(*line, "hour").agg(F.max(F.struct("sum", (-c("second")).alias("before"))).alias("top"),
+                                         F.sum("change").alias("change"), F.sum("starts").alias("starts")))
+    earlier = Window.partitionBy(*line).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peak = hours.select(*line, "starts", F.struct((c("top.sum") + carried).alias("runs"), "top.before").alias("top"))
+    return (peak.groupBy(*line).agg(F.sum("starts").alias("n_runs"), F.max("top").alias("top"))
+            .select(*line, "n_runs", c("top.runs").alias("peak_runs"),
+                    F.when(c("top.runs") > 0, -c("top.before")).alias("peak_seconds")))
