@@ -209,9 +209,10 @@ def test_interrupted_load_is_repeated(spark, monkeypatch):
         W.refresh_feeds(spark, df, warehouse, categories=["demo", "typo"])
 
 
-def test_reload_without_a_file_clears_its_rows_and_empty_loads_pass(spark):
+@pytest.mark.parametrize("batch", ["b1", "2024-01-05T02:15:00Z"])
+def test_reload_without_a_file_clears_its_rows_and_empty_loads_pass(spark, batch):
     warehouse = tempfile.mkdtemp(prefix="wh-")
-    path = f"{ROOT}/demo/b1.zip"
+    path = f"{ROOT}/demo/{batch}.zip"
     members = plain_members()
     W.ingest_archives(spark, archive_rows(spark, {path: make_zip(members)}), warehouse)
     assert read_raw(spark, warehouse, "shapes").count() > 0
@@ -226,6 +227,7 @@ def test_csv_scan_of_header_only_blank_and_very_long_records(spark):
     def scan(text):
         return A.raw_csv_scan(archive_rows(spark, {f"{ROOT}/demo/b1.zip": make_zip({"agency.txt": text})})).collect()
     assert scan("a,b") == scan("a,b\n") == []
+    assert [(r.header, r.fields) for r in scan('\ufeff"a\r\n""x""",b\r\n1,\r\n')] == [(['a\r\n"x"', "b"], ["1", None])]
     with pytest.raises(Exception, match="agency.txt"):
         scan("a,b\n1,2\n\n3,4\n")
     long = "x,\n" * 3_000_000

@@ -21,7 +21,7 @@ KINDS = ("int", "double", "boolean", "date", "clock")
 
 
 def is_valid(col: Column, kind: str) -> Column:
-    """True when a non-null value has the accepted shape of ``kind``; null for null input."""
+    """Whether a non-null value has the accepted shape of ``kind``."""
     if kind == "int":
         return col.rlike(INTEGER_PATTERN) & col.try_cast("int").isNotNull()
     if kind == "double":
@@ -39,6 +39,11 @@ def is_valid(col: Column, kind: str) -> Column:
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def is_rejected(col: Column, kind: str) -> Column:
+    """Whether strict typing would stop at a value; never true for null."""
+    return col.isNotNull() & ~is_valid(col, kind)
+
+
 def _fail(what: str, col: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"value does not cast in {what}: '"), col, F.lit("'")))
 

@@ -38,6 +38,12 @@ def clock_to_seconds(col: Column, what: str = "clock", parts: Column | None = No
         F.coalesce(F.when(col.rlike(CLOCK_PATTERN), seconds.cast("int")), fail))
 
 
+def try_clock_to_seconds(col: Column) -> Column:
+    """As :func:`clock_to_seconds`, but null for a value that it would stop at."""
+    hours, minutes, seconds = (clock_parts(col).getItem(i).try_cast("int").cast("long") for i in range(3))
+    return F.when(col.rlike(CLOCK_PATTERN), (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
+
+
 def format_hhmm(seconds: Column) -> Column:
     """Seconds after midnight as ``HH:MM``; seconds are cut off and the hour is not wrapped."""
     s = seconds.cast("long")

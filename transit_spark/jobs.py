@@ -34,6 +34,7 @@ from transit_spark.plans import export as X
 from transit_spark.plans import warehouse as W
 from transit_spark.session import scratch_path, stored_once
 from transit_spark.sources import archives as A
+from transit_spark.sources import screening
 from transit_spark.sources.tables import read_all_raw, read_archives, read_requests, table_path
 from transit_spark.streaming import jobs as T
 from transit_spark.streaming import sources as TS
@@ -334,6 +335,11 @@ def stop_version_history(spark: SparkSession, root: str) -> DataFrame:
     return H.stop_version_history(read_all_raw(spark, root)["stops"])
 
 
+def service_level_history(spark: SparkSession, root: str, from_date: dt.date = FROM_DATE,
+                          to_date: dt.date = TO_DATE) -> DataFrame:
+    return H.service_level_history(read_all_raw(spark, root), from_date, to_date)
+
+
 def shape_lengths(spark: SparkSession, root: str) -> DataFrame:
     return G.shape_lengths(_feed(spark, root).dim_shapes)
 
@@ -352,6 +358,12 @@ def approx_busiest_stops(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_busiest_stops(read_requests(spark, root))
 
 
+def request_waits(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    feed = _feed(spark, root)
+    return R.request_waits(read_requests(spark, root), N.station_rollup(feed.dim_stops), _bands(feed),
+                           feed.dim_calendar, zone)
+
+
 def request_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return R.request_demand_forecast(read_requests(spark, root))
 
@@ -377,6 +389,12 @@ def align_to_contract(spark: SparkSession, root: str) -> DataFrame:
     return A.align_to_contract(archives)
 
 
+def screen_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write the faulty archives as a quarantine table and return the status of every file."""
+    screened, _, _ = screening.split_archives(read_archives(spark, root))
+    return screened
+
+
 def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed archives into a new warehouse folder and return the load audit."""
     warehouse = scratch_path(spark, "warehouse")

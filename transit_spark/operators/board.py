@@ -322,8 +322,9 @@ def invalid_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
     cond = (distinct["category"] == names["_category"]) & (distinct["stop_id"] == names["stop_id"])
     joined = distinct.join(names, cond, "left").select(distinct["*"], names["_known"])
     reason = (F.when(c("max_rows") < 0, F.lit("bad_limit"))
+              .when(c("_known"), F.lit(None))
               .when(c("category").isNull(), F.lit("null_category"))
               .when(c("stop_id").isNull() | (c("stop_id") == ""), F.lit("null_stop"))
-              .when(c("_known").isNull(), F.lit("unknown_station")))
+              .otherwise(F.lit("unknown_station")))
     return joined.select("request_id", "category", "stop_id", "requested_at", "max_rows",
                          reason.alias("reason")).where(c("reason").isNotNull())

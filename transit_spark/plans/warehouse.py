@@ -28,7 +28,7 @@ from transit_spark.operators import network as N
 from transit_spark.operators.conform import CONFORMERS, TYPED_NAMES
 from transit_spark.operators.quality import TYPED_COLUMNS
 from transit_spark.operators.schedule import scheduled_departures
-from transit_spark.session import path_exists, scratch_path
+from transit_spark.session import partition_folder, path_exists, scratch_path, stored_once
 from transit_spark.sources import archives as A
 from transit_spark.sources.tables import read_raw, table_path
 
@@ -76,7 +76,7 @@ def ingest_archives(spark: SparkSession, archives: DataFrame, warehouse: str,
              .select("_category", "_batch_id", "table_name",
                      F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
     for cat, batch, table, _ in audit.where("n_rows = 0").toLocalIterator():
-        earlier = os.path.join(table_path(warehouse, raw_table_name(table)), f"_category={cat}", f"_batch_id={batch}")
+        earlier = partition_folder(spark, table_path(warehouse, raw_table_name(table)), _category=cat, _batch_id=batch)
         if path_exists(spark, earlier):
             _empty(spark.createDataFrame([], raw_schema(table)).drop("_category", "_batch_id"), earlier)
     _record_loads(batches, warehouse, complete=True)
@@ -146,11 +146,12 @@ def read_typed(spark: SparkSession, warehouse: str, name: str, feeds: list[str]
 def _replace_per_feed(spark: SparkSession, df: DataFrame, path: str, feeds: list[str]) -> None:
     # Feeds with rows are replaced by a dynamic partition overwrite; a feed that
     # now has no rows gets its partition folder overwritten with an empty result.
+    df = stored_once(df, "serving")
     _write_partitioned(df, path, ["_category"])
     present = {r[0] for r in df.select("_category").distinct().collect()}
     for cat in feeds:
         if cat not in present:
-            _empty(df.drop("_category"), os.path.join(path, f"_category={cat}"))
+            _empty(df.drop("_category"), partition_folder(spark, path, _category=cat))
 
 
 def build_serving(spark: SparkSession, warehouse: str, feeds: list[str] | None = None) -> DataFrame:

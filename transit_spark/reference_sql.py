@@ -2,44 +2,15 @@
 
 Each constant is a complete query over the stored tables registered as views
 under their file names (``raw_routes``, ``board_requests``...). The jobs compute
-the same relations with plans suited to Spark; the tests compare the two. Jobs
-on the expanded schedule are tested with rows worked out by hand instead.
+the same relations with plans suited to Spark; the tests compare the two. Typed
+tables and what builds on them are tested with rows worked out by hand instead.
 """
 
 from __future__ import annotations
 
-from transit_spark.contracts import COLUMNS, KEYS, TABLES
 from transit_spark.operators.quality import TYPED_COLUMNS
 
 
-def _snapshot_cte(table: str) -> str:
-    return (f"snap_{table} AS (SELECT * EXCLUDE (_rk) FROM (SELECT *, dense_rank() OVER "
-            f"(PARTITION BY _category ORDER BY _batch_id DESC, _loaded_at DESC) AS _rk FROM raw_{table}) "
-            f"WHERE _rk = 1)")
-
-
-# Latest snapshot of every raw table, and the typed tables built from them.
-TYPED_TABLES_SQL = "WITH " + ",\n".join([_snapshot_cte(t) for t in TABLES] + [
-    "dim_agency AS (SELECT _category, agency_id, agency_name, agency_url, agency_timezone, agency_phone, "
-    "agency_lang FROM snap_agency)",
-    "dim_routes AS (SELECT _category, route_id, agency_id, route_short_name AS short_name, route_long_name AS "
-    "long_name, route_desc AS description, CAST(route_type AS INTEGER) AS route_type, route_color AS color, "
-    "route_text_color AS text_color, category AS mode, status FROM snap_routes)",
-    "dim_stops AS (SELECT _category, stop_id, stop_name AS name, CAST(stop_lat AS DOUBLE) AS lat, "
-    "CAST(stop_lon AS DOUBLE) AS lon, category AS mode, route_id AS primary_route_id, "
-    "CAST(isOKU AS BOOLEAN) AS wheelchair_accessible, status FROM snap_stops)",
-    "dim_calendar AS (SELECT _category, service_id, CAST(monday AS BOOLEAN) AS monday, CAST(tuesday AS BOOLEAN) "
-    "AS tuesday, CAST(wednesday AS BOOLEAN) AS wednesday, CAST(thursday AS BOOLEAN) AS thursday, "
-    "CAST(friday AS BOOLEAN) AS friday, CAST(saturday AS BOOLEAN) AS saturday, CAST(sunday AS BOOLEAN) AS sunday, "
-    "CAST(strptime(start_date, '%Y%m%d') AS DATE) AS start_date, CAST(strptime(end_date, '%Y%m%d') AS DATE) "
-    "AS end_date FROM snap_calendar)",
-    "dim_trips AS (SELECT _category, trip_id, route_id, service_id, trip_headsign AS headsign, "
-    "CAST(direction_id AS INTEGER) AS direction_id, shape_id FROM snap_trips)",
-    "dim_shapes AS (SELECT _category, shape_id, CAST(shape_pt_sequence AS INTEGER) AS pt_sequence, "
-    "CAST(shape_pt_lat AS DOUBLE) AS lat, CAST(shape_pt_lon AS DOUBLE) AS lon FROM snap_shapes)",
-])
-
-
 LATEST_BATCH_SQL = """
 WITH loads AS (
   SELECT 'agency' AS table_name, _category, _batch_id, _loaded_at FROM raw_agency UNION ALL
@@ -68,28 +39,6 @@ FROM grid g LEFT JOIN counted n ON n._category = g._category AND n._batch_id = g
   AND n._loaded_at = g._loaded_at AND n.table_name = g.table_name
 """
 
-LATEST_SNAPSHOT_SQL = TYPED_TABLES_SQL + """
-SELECT route_id, direction_id, trip_id, arrival_time, departure_time, stop_id, stop_sequence, _category, _batch_id,
-  _loaded_at FROM snap_stop_times
-"""
-
-CONFORM_SQL = {t: TYPED_TABLES_SQL + f"\nSELECT * FROM {name}" for t, name in [
-    ("agency", "dim_agency"), ("routes", "dim_routes"), ("stops", "dim_stops"), ("calendar", "dim_calendar"),
-    ("trips", "dim_trips"), ("shapes", "dim_shapes")]}
-
-
-def reference_queries() -> dict[str, str]:
-    """Reference SQL by query name."""
-    out = {
-        "latest_batch": LATEST_BATCH_SQL,
-        "load_audit": LOAD_AUDIT_SQL,
-        "latest_snapshot": LATEST_SNAPSHOT_SQL,
-    }
-    for table, sql in CONFORM_SQL.items():
-        out[f"conform_{table}"] = sql
-    out.update(more_reference_queries())
-    return out
-
 _INT = "regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS INTEGER) IS NOT NULL"
 _DOUBLE = "regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
 _BOOL = "lower({c}) IN ('true', 'false', '1', '0')"
@@ -98,34 +47,11 @@ _CLOCK = ("regexp_full_match({c}, '[+-]?[0-9]+:[+-]?[0-9]+:[+-]?[0-9]+') AND TRY
           " IS NOT NULL AND TRY_CAST(split_part({c}, ':', 2) AS INTEGER) IS NOT NULL"
           " AND TRY_CAST(split_part({c}, ':', 3) AS INTEGER) IS NOT NULL")
 _KIND = {"int": _INT, "double": _DOUBLE, "boolean": _BOOL, "date": _DATE, "clock": _CLOCK}
-_TYPED = TYPED_COLUMNS
 
 CAST_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT _category, _batch_id, '{t}' AS table_name, '{col}' AS column_name, {col} AS value, count(*) AS n_rows "
     f"FROM raw_{t} WHERE {col} IS NOT NULL AND NOT coalesce({_KIND[kind].format(c=col)}, false) GROUP BY ALL"
-    for t, cols in _TYPED.items() for col, kind in cols)
-
-_DUP_KEYS = KEYS
-_DATA_COLS = {t: ", ".join(cols) for t, cols in COLUMNS.items()}
-DUPLICATE_KEYS_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
-    f"SELECT _category, '{t}' AS table_name, concat_ws('|', {', '.join(f'coalesce({k}, {chr(39)}{chr(39)})' for k in keys)})"
-    f" AS key_value, count(*) AS n_rows, count(DISTINCT struct_pack({', '.join(f'{x} := {x}' for x in _DATA_COLS[t].split(', '))})) = 1"
-    f" AS identical FROM snap_{t} GROUP BY 1, 3 HAVING count(*) >= 2"
-    for t, keys in _DUP_KEYS.items())
-
-ORPHAN_REFERENCES_SQL = TYPED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
-    f"SELECT r._category, '{check}' AS check, r.{col} AS value, count(*) AS n_rows FROM {src} r "
-    f"WHERE r.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dst} d WHERE d._category = r._category "
-    f"AND d.{dcol} = r.{col}) GROUP BY ALL"
-    for check, src, col, dst, dcol in [
-        ("stop_time_trip", "snap_stop_times", "trip_id", "dim_trips", "trip_id"),
-        ("stop_time_stop", "snap_stop_times", "stop_id", "dim_stops", "stop_id"),
-        ("stop_time_line", "snap_stop_times", "route_id", "dim_routes", "short_name"),
-        ("trip_route", "dim_trips", "route_id", "dim_routes", "route_id"),
-        ("trip_service", "dim_trips", "service_id", "dim_calendar", "service_id"),
-        ("trip_shape", "dim_trips", "shape_id", "dim_shapes", "shape_id"),
-        ("frequency_trip", "snap_frequencies", "trip_id", "dim_trips", "trip_id")])
-
+    for t, cols in TYPED_COLUMNS.items() for col, kind in cols)
 
 SERVICE_CLOCK_SQL = """
 SELECT request_id, requested_at,
@@ -160,33 +86,17 @@ WITH a AS (SELECT regexp_extract(path, '/([^/]+)/([^/]+)\\.zip$', 1) AS _categor
 k AS (SELECT * FROM a WHERE _batch_id <> '' AND _batch_id <> 'latest')
 SELECT _category, _batch_id, path, bytes, _batch_id = max(_batch_id) OVER (PARTITION BY _category) AS is_latest FROM k"""
 
-SHAPE_LENGTHS_SQL = TYPED_TABLES_SQL + """,
-pts AS (SELECT DISTINCT _category, shape_id, pt_sequence, lat, lon FROM dim_shapes
-  WHERE pt_sequence IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
-legs AS (SELECT _category, shape_id, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon FROM pts
-  WINDOW w AS (PARTITION BY _category, shape_id ORDER BY pt_sequence)),
-len AS (SELECT _category, shape_id, coalesce(sum(2 * 6371.0088 * asin(least(1.0, sqrt(
-  pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))))), 0.0)
-  AS l FROM legs GROUP BY ALL),
-clash AS (SELECT _category, shape_id FROM pts GROUP BY _category, shape_id, pt_sequence HAVING count(*) > 1),
-bad AS (SELECT DISTINCT _category, shape_id FROM dim_shapes WHERE pt_sequence IS NULL OR lat IS NULL OR lon IS NULL)
-SELECT s._category, s.shape_id, count(*) AS n_points,
-  CASE WHEN EXISTS (SELECT 1 FROM clash x WHERE x._category = s._category AND x.shape_id = s.shape_id)
-    OR EXISTS (SELECT 1 FROM bad b WHERE b._category = s._category AND b.shape_id = s.shape_id) THEN NULL
-  ELSE coalesce(any_value(len.l), 0.0) END AS length_km
-FROM dim_shapes s LEFT JOIN len ON len._category = s._category AND len.shape_id = s.shape_id GROUP BY s._category, s.shape_id"""
-
-
-def more_reference_queries() -> dict[str, str]:
+
+def reference_queries() -> dict[str, str]:
+    """Reference SQL by query name."""
     return {
+        "latest_batch": LATEST_BATCH_SQL,
+        "load_audit": LOAD_AUDIT_SQL,
         "cast_violations": CAST_VIOLATIONS_SQL,
-        "duplicate_keys": DUPLICATE_KEYS_SQL,
-        "orphan_references": ORPHAN_REFERENCES_SQL,
         "service_clock": SERVICE_CLOCK_SQL,
         "stop_version_history": STOP_VERSION_HISTORY_SQL,
         "request_dedup": REQUEST_DEDUP_SQL,
         "request_volume_windows": REQUEST_VOLUME_WINDOWS_SQL,
         "approx_busiest_stops": APPROX_BUSIEST_STOPS_SQL,
         "archive_catalog": ARCHIVE_CATALOG_SQL,
-        "shape_lengths": SHAPE_LENGTHS_SQL,
     }

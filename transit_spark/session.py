@@ -82,3 +82,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def partition_folder(spark: SparkSession, table: str, **values: str | None) -> str:
+    """Folder of one partition of a stored table, spelled as Spark writes it (``:`` becomes ``%3A``)."""
+    spell = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    return os.path.join(table, *[spell(name, value) for name, value in values.items()])

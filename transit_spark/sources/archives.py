@@ -11,6 +11,7 @@ one value. Only root-level members named after the eight tables are read.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator
@@ -68,8 +69,9 @@ def _members(content: bytes) -> Iterator[tuple[str, zipfile.ZipInfo, zipfile.Zip
 
 
 def _catalog_rows(batch: pa.RecordBatch):
-    cols = batch.to_pydict()
-    return zip(cols["_category"], cols["_batch_id"], cols["path"], cols["content"])
+    """Feed, batch id, path and content of each archive; contents are copied out of the batch one at a time."""
+    names = (batch[name].to_pylist() for name in ("_category", "_batch_id", "path"))
+    return zip(*names, (content.as_py() for content in batch["content"]))
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,16 +95,18 @@ def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ("n_bytes", pa.int64()), ("content", pa.string())]))
 
 
-def _header(stream) -> list[str] | None:
-    """Header names of a member (first record), with a leading byte-order mark dropped."""
-    import csv
-    first = stream.readline()
-    if not first:
-        return None
-    text = first.decode("utf-8")
-    if text.startswith(BOM):
-        text = text[len(BOM):]
-    return next(csv.reader([text.rstrip("\r\n")]), [])
+def _header(stream) -> tuple[list[str] | None, int]:
+    """Names of a member's first record, without a leading byte-order mark, and the number of lines it takes."""
+    record, lines = b"", 0
+    for line in stream:
+        record += line
+        lines += 1
+        if record.count(b'"') % 2 == 0:
+            break
+    if not record:
+        return None, 0
+    text = record.decode("utf-8").removeprefix(BOM).rstrip("\r\n")
+    return next(csv.reader(io.StringIO(text, newline="")), []), lines
 
 
 def _rows_as_lists(columns: list[pa.Array]) -> pa.ListArray:
@@ -140,7 +144,7 @@ def parse_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, where: str,
     an empty unquoted field is null; every value stays text.
     """
     with archive.open(info) as probe:
-        header = _header(probe)
+        header, header_lines = _header(probe)
     if header is None:
         return None, iter(())
     names = [f"f{i}" for i in range(len(header))]
@@ -148,7 +152,8 @@ def parse_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, where: str,
     def batches():
         longest = _longest_record(archive, info, len(names), where)
         with archive.open(info) as stream:
-            stream.readline()
+            for _ in range(header_lines):
+                stream.readline()
             if not stream.peek(1):
                 return
             try:
