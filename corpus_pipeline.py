@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transit_spark.llm import decontamination, labelled, line_dedup, near_dedup, packing, quality_model
 from transit_spark.llm.queries import TRAINING_ROWS
-from transit_spark.llm.text import stored, with_columns
+from transit_spark.llm.text import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,9 +27,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop lines that a document of smaller id already holds, and recount the characters."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return with_columns(kept, docs, {}).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Drop lines that a document of smaller id already holds, and recount the characters.
+
+    A document of which no visible character remains was a copy of earlier ones
+    and goes as a whole; one that was blank before stays.
+    """
+    kept = line_dedup.drop_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.where(~emptied).select(*[new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transit_spark.llm.text import ascii_lower, whole_text, with_columns
+from transit_spark.llm.text import ascii_lower, whole_text
 
 SEPARATOR = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]"
 WINDOW = 13
@@ -109,11 +109,15 @@ def is_contaminated(min_percent: int = 5) -> Column:
     return (hit > 0) & (100 * hit >= min_percent * F.col("n_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5, **names) -> DataFrame:
-    """The documents that are not contaminated, unchanged."""
-    marked = mark_contamination(with_columns(docs, docs, {}), benchmark, **names)
-    kept = marked.where(~is_contaminated(min_percent))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_percent: int = 5, doc_id: str = "doc_id",
+                      text: str = "text", **names) -> DataFrame:
+    """The documents that are not contaminated, unchanged whatever their other columns are called.
+
+    A text that is null or has no words is never contaminated, an empty benchmark drops nothing.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.col(text).alias("text"))
+    return mark_contamination(rows, benchmark, **names).where(~is_contaminated(min_percent)).select("row.*")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", **names) -> DataFrame:

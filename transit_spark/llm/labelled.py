@@ -25,8 +25,9 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
               .groupBy(F.col(doc_id).alias("labelled_id")).agg(F.min(label).alias("label"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows))
     # The sample has at most max_rows narrow rows, so it can always be broadcast.
-    rows = (docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("labelled_id"))
-            .groupBy("labelled_id").agg(F.max(F.struct(whole_text(text).alias("text"), "label")).alias("row"))
+    texts = docs.select(F.col(doc_id).alias("text_id"), whole_text(text).alias("text"))
+    rows = (texts.join(F.broadcast(chosen), F.col("text_id") == F.col("labelled_id"))
+            .groupBy("labelled_id").agg(F.max(F.struct("text", "label")).alias("row"))
             .select("labelled_id", "row.text", "row.label").collect())
     rows.sort(key=lambda r: r["labelled_id"])
     return [r["text"] for r in rows], np.array([r["label"] for r in rows], dtype=np.float64)

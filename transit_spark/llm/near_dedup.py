@@ -34,6 +34,7 @@ KEPT_BITS = 2
 LEAST_ESTIMATE = 0.57
 BLOCK_TEXTS = 1000
 CACHED_WORDS = 400_000
+MAX_CACHED_BYTES = 60
 
 _random = np.random.default_rng(20240614)
 _FACTORS = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -45,7 +46,9 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= MAX_CACHED_BYTES:
+            self[word] = value
         return value
 
 

@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together; a part ends with a few open sequences, so larger parts waste less and cost more time.
 PART_PIECES = 20_000
 CACHED_WORDS = 400_000
+CACHED_CHARS = 20_000_000
 WORD_END = "\0"
 
 
@@ -61,6 +62,7 @@ class WordTokens:
         self.ends_word[[rank for token, rank in vocabulary.items() if token.endswith("</w>")]] = True
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.chars = 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token bytes of every text; each different word of ``texts`` is looked up once."""
@@ -71,9 +73,10 @@ class WordTokens:
 
     def codes(self, words: list[str]) -> list[bytes]:
         """Token bytes of different words."""
-        if len(self.recent) > CACHED_WORDS:
-            self.older, self.recent = self.recent, {}
+        if len(self.recent) > CACHED_WORDS or self.chars > CACHED_CHARS:
+            self.older, self.recent, self.chars = self.recent, {}, 0
         parts = {word: self.parts(word) for word in words if word not in self.recent and not self.recall(word)}
+        self.chars += sum(map(len, parts))
         self.learn([part for part in set(chain.from_iterable(parts.values())) if not self.recall(part)])
         for word, (stem, stops) in parts.items():
             self.recent[word] = self.recent[stem] + self.recent[stops]

@@ -30,6 +30,8 @@ STEM_CHARS = (4, 5, 6, 7)
 MIN_STEM_DOCUMENTS = 4
 MIN_LOG_ODDS = 1.6
 CACHED_WORDS = 300_000
+# Longer words, such as encoded data, are rated anew each time, so that the cache stays small.
+MAX_CACHED_CHARS = 40
 
 # Common stand-ins for letters in disguised spellings.
 LOOKALIKES = str.maketrans("013457@$!", "oleastasi")
@@ -68,7 +70,9 @@ class WordTraits(dict):
         plain = lower.translate(LOOKALIKES) if disguised else lower
         insult = plain.strip(".,;:!?*#$%&\"'()|").startswith(INSULTS)
         weight = max((self.learned.get(s, 0.0) for s in stems(lower)), default=0.0)
-        self[word] = value = complex(weight, insult + 1000 * disguised)
+        value = complex(weight, insult + 1000 * disguised)
+        if len(word) <= MAX_CACHED_CHARS:
+            self[word] = value
         return value
 
 
@@ -145,7 +149,7 @@ class BoostedTrees:
 
     def margin(self, rows: np.ndarray) -> np.ndarray:
         binned = self._binned(rows)
-        return self.base + sum(self._leaf_values(tree, binned) for tree in self.trees)
+        return sum((self._leaf_values(tree, binned) for tree in self.trees), np.full(len(rows), self.base))
 
 
 def isotonic_fit(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +184,12 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, folds: int = 4) -
 
     A document's features use stems learned without its fold, and its margin for
     the calibration comes from trees fitted without it, so neither is flattered.
+    Fewer texts than folds teach nothing: every score is then their share of
+    toxic ones, 0 without any text.
     """
+    if len(texts) < folds:
+        nothing = BoostedTrees(edges=[np.zeros(0)] * len(FEATURES))
+        return ToxicityModel({}, nothing, np.zeros(1), np.array([labels.mean() if len(texts) else 0.0]))
     fold = np.random.default_rng(7).permutation(len(texts)) % folds
     rows = np.zeros((len(texts), len(FEATURES)))
     for k in range(folds):
