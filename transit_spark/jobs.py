@@ -23,6 +23,7 @@ from transit_spark.operators import connections as C
 from transit_spark.operators import geometry as G
 from transit_spark.operators import graph as GR
 from transit_spark.operators import history as H
+from transit_spark.operators import links as L
 from transit_spark.operators import network as N
 from transit_spark.operators import quality as Q
 from transit_spark.operators import requests as R
@@ -473,6 +474,10 @@ def network_components(spark: SparkSession, root: str) -> DataFrame:
     return GR.network_components(_feed(spark, root).fact_stop_times)
 
 
+def critical_links(spark: SparkSession, root: str) -> DataFrame:
+    return L.critical_links(_feed(spark, root).fact_stop_times)
+
+
 def hop_distance(spark: SparkSession, root: str, category: str = CATEGORY, source: str = STOP_ID) -> DataFrame:
     return GR.hop_distance(_feed(spark, root).fact_stop_times, category, source)
 
