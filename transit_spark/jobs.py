@@ -487,3 +487,10 @@ def earliest_arrival(spark: SparkSession, root: str, category: str = CATEGORY, s
     feed = _feed(spark, root)
     return GR.earliest_arrival(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times, feed.dim_calendar,
                                category, source, as_of, zone)
+
+
+def arrival_profile(spark: SparkSession, root: str, category: str = CATEGORY, source: str = STOP_ID, day: dt.date = DAY,
+                    transfer_seconds: int = 0) -> DataFrame:
+    feed = _feed(spark, root)
+    return GR.arrival_profile(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times, feed.dim_calendar,
+                              category, source, day, transfer_seconds)
