@@ -47,6 +47,14 @@ def test_secret_spans(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_text_with_very_many_secrets(spark):
+    """The credentials are made up for the test; the work must grow no faster than their number."""
+    n = 100_000
+    docs = spark.createDataFrame([(1, "é token=abcdef1 tokens=x" * n)], "doc_id long, text string")
+    spans = secrets.find_secrets(docs).selectExpr("explode(secrets) AS s").select("s.start", "s.end").collect()
+    assert [tuple(s) for s in spans] == [(24 * i + 2, 24 * i + 15) for i in range(n)]
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
     rows = spark.createDataFrame([(50, 0), (50, 3), (5000, 10)], "n long, k long")

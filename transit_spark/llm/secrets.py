@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re._constants as ops
 import re._parser as regex_tree
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -22,6 +22,8 @@ from transit_spark.llm.text import stored, whole_text
 
 # Literal alternatives followed at once while deriving a query; more of them only make the query less selective.
 MAX_ALTERNATIVES = 64
+# Pieces of a text whose lengths are added up together; see _placed.
+PIECES_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -140,26 +142,45 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return held.select("doc_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _placed(rule: SecretRule, order: int, secrets: Column) -> Column:
     """Start and end (code points, end exclusive) of every match that is long enough.
 
-    Matches and the gaps between them alternate, so their lengths add up to the positions.
+    Matches and the gaps between them alternate, so the lengths before a match
+    add up to its position. They are added per block of pieces and then within
+    the block, as one running sum would copy all spans found so far at each match.
     """
     matches = F.regexp_extract_all(whole_text("text"), F.lit(rule.java_pattern), F.lit(0))
     parts = F.arrays_zip(F.split(whole_text("text"), rule.java_pattern, -1).alias("gap"), matches.alias("hit"),
                          secrets.alias("secret"))
-    span = "struct<start:int,kind_order:int,end:int,kind:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["hit"]), F.lit(0))
-        one = F.array(F.struct(begin.alias("start"), F.lit(order).alias("kind_order"), end.alias("end"),
-                               F.lit(rule.kind).alias("kind")))
-        keep = F.coalesce(F.length(part["secret"]) >= rule.min_length, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], one)).otherwise(state["spans"])
-                        .alias("spans"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    pieces = F.transform(parts, lambda p: F.struct(
+        F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["hit"]), F.lit(0)).alias("hit"),
+        F.coalesce(F.length(p["secret"]) >= rule.min_length, F.lit(False)).alias("keep")))
+
+    def total(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda done, p: done + p["gap"] + p["hit"])
+
+    def blocks_of(all_pieces: Column) -> Column:
+        last = F.floor((F.size(all_pieces) - 1) / PIECES_PER_BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(
+            all_pieces, b * PIECES_PER_BLOCK + 1, F.lit(PIECES_PER_BLOCK)))
+
+    def in_block(block: Column, before: Column) -> Column:
+        begun = F.transform(block, lambda p, i: F.struct(
+            F.when(p["keep"], before + total(F.slice(block, F.lit(1), i)) + p["gap"]).alias("start"), p["hit"].alias("hit")))
+        return F.transform(F.filter(begun, lambda p: p["start"].isNotNull()), lambda p: F.struct(
+            p["start"].alias("start"), F.lit(order).alias("kind_order"), (p["start"] + p["hit"]).alias("end"),
+            F.lit(rule.kind).alias("kind")))
+
+    def placed(blocks: Column) -> Column:
+        return _bound(F.transform(blocks, total), lambda totals: F.flatten(F.transform(blocks, lambda block, b: _bound(
+            F.aggregate(F.slice(totals, F.lit(1), b), F.lit(0), lambda done, n: done + n),
+            lambda before: in_block(block, before)))))
+    return _bound(_bound(pieces, blocks_of), placed)
 
 
 def find_secrets(docs: DataFrame, rules: Iterable[SecretRule] = RULES, doc_id: str = "doc_id",
