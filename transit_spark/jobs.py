@@ -25,6 +25,7 @@ from transit_spark.operators import graph as GR
 from transit_spark.operators import history as H
 from transit_spark.operators import links as L
 from transit_spark.operators import network as N
+from transit_spark.operators import placement
 from transit_spark.operators import quality as Q
 from transit_spark.operators import requests as R
 from transit_spark.operators import schedule as S
@@ -345,6 +346,11 @@ def shape_lengths(spark: SparkSession, root: str) -> DataFrame:
     return G.shape_lengths(_feed(spark, root).dim_shapes)
 
 
+def stops_along_shapes(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    return placement.stops_along_shapes(feed.dim_trips, feed.fact_stop_times, feed.dim_stops, feed.dim_shapes)
+
+
 def trip_durations(spark: SparkSession, root: str) -> DataFrame:
     return G.trip_durations(_feed(spark, root).fact_stop_times)
 
