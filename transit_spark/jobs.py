@@ -31,7 +31,9 @@ from transit_spark.operators import requests as R
 from transit_spark.operators import schedule as S
 from transit_spark.operators import service as V
 from transit_spark.operators import snapshot as P
+from transit_spark.operators import timetable
 from transit_spark.operators.conform import CONFORMERS
+from transit_spark.plans import compaction
 from transit_spark.plans import export as X
 from transit_spark.plans import warehouse as W
 from transit_spark.session import scratch_path, stored_once
@@ -128,6 +130,12 @@ def scheduled_departures(spark: SparkSession, root: str) -> DataFrame:
     return S.scheduled_departures(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times)
 
 
+def full_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Write the complete timetable as a table and return it read back."""
+    feed = _feed(spark, root)
+    return stored_once(timetable.full_timetable(feed.fact_frequencies, feed.dim_trips, feed.fact_stop_times), "timetable")
+
+
 def active_services(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
     return S.active_services(_feed(spark, root).dim_calendar, day)
 
@@ -409,6 +417,11 @@ def ingest_archives(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the compacted raw history into a new warehouse folder and return what became of each load."""
+    return compaction.compact_history(read_all_raw(spark, root), scratch_path(spark, "warehouse"))
+
+
 def conform_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Write the typed snapshot tables of every feed into a new warehouse folder."""
     warehouse = scratch_path(spark, "warehouse")
