@@ -126,11 +126,26 @@ def test_near_duplicates_match_all_pairs(spark):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc: r.component for r in near_dedup.near_duplicates(docs).collect()}
-    assert got == group | {None: 2}
+    for block_texts in (1000, 5):
+        found = near_dedup.near_duplicates(docs, block_texts=block_texts).collect()
+        assert {r.doc: r.component for r in found} == group | {None: 2}
     assert near_dedup.drop_near_duplicates(docs).count() == len(set(group.values())) + 1
 
 
+def test_weakly_similar_texts_are_not_compared(spark):
+    # Each text shares about half of its shingles with the next one, so bands link all of them in a chain.
+    rows = [(i, " ".join(f"chain{at}" for at in range(i * 30, i * 30 + 100))) for i in range(300)]
+    docs = spark.createDataFrame(rows + [(900, rows[7][1] + " more")], "doc_id long, text string")
+    words = near_dedup.WordHashes()
+    least = [near_dedup.minima(near_dedup.shingle_set(text, words)) for _, text in rows]
+    keys = [set(near_dedup.band_keys(one).tolist()) for one in least]
+    assert sum(bool(a & b) for a, b in zip(keys, keys[1:])) > 100
+    links = near_dedup.link_signatures(np.stack([near_dedup.packed_bits(one) for one in least]))
+    assert len(links) < 100
+    got = {r.doc: r.component for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: i for i, _ in rows} | {900: 7}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in components.connected_components(edges).collect()}
