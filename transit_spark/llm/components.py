@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hubs = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("hub"))
         upper = both.join(hubs, "a").where("b > a").select(F.col("b").alias("a"), F.col("hub").alias("b"))
-        upper = upper.where("a <> b").distinct()
+        upper = upper.where("a <> b")
         lows = upper.groupBy("a").agg(F.min("b").alias("hub"))
         lower = upper.join(lows, "a").select(F.explode(F.array(
             F.struct("a", F.col("hub").alias("b")), F.struct(F.col("b").alias("a"), F.col("hub").alias("b")))).alias("e"))

@@ -254,6 +254,8 @@ def _grouped(keyed: DataFrame, neighbours: DataFrame, block_texts: int) -> DataF
     tally = large.groupBy("root", "known").agg(F.count(F.lit(1)).alias("n")).groupBy("root").agg(
         F.max_by("known", F.struct("n", "known")).alias("largest"), (F.sum("n") - F.max("n")).alias("n_strays"))
     open_texts = stored(large.join(tally.where("n_strays > 0"), "root"), "minhash-strays")
+    if open_texts.isEmpty():
+        return groups
     stray_parts, stray_own = _own_part("n_strays", block_texts)
     everyone = open_texts.select("*", own.alias("part"), F.explode(F.sequence(F.lit(0), stray_parts - 1)).alias("met"))
     strays = open_texts.where("known <> largest").select(
