@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, no Cartesian products, no Python in the board plans."""
+"""Physical plans: filters reach the scan, no Cartesian products, no Python called for single rows or columns."""
 
 import pytest
 

@@ -6,12 +6,11 @@ becomes a feed-local service date, weekday and second of the day (default zone
 past midnight never appear.
 
 A single board takes the first ``k`` departures of its stop's day. For many
-requests nothing expands a whole day unless a stop is in demand. Each request is joined to the compact
-``(band, stop visit)`` schedule of its stop and active services, and each such
-pair yields only its runs ``n0 .. n0 + k - 1`` where ``n0`` is the first run
-reaching the stop at or after now. Ranking those candidates per request gives
-the same board as ranking the full expansion. Requests that share a board key
-(feed, stop, service date, second, k) are answered once and joined back.
+requests the compact ``(band, stop visit)`` schedule is dealt out by stop
+together with the requests, and each task generates the departures of its own
+stops: no departure and no candidate is ever shuffled, only finished boards.
+Requests that share a board key (feed, stop, service date, second, k) are
+answered once and joined back.
 """
 
 from __future__ import annotations
@@ -25,7 +24,9 @@ from pyspark.sql import types as T
 from transit_spark.functions.clock import (DEFAULT_ZONE, format_hhmm, format_hhmmss, local_parts,
                                            minutes_away)
 from transit_spark.operators.network import station_names
-from transit_spark.operators.schedule import headway_guard, run_index_range, stop_bands, weekday_flag
+from transit_spark.operators.next_runs import boards_of_part
+from transit_spark.operators.schedule import (band_is_valid, headway_guard, run_count, run_index_range, stop_bands,
+                                              weekday_flag)
 
 c = F.col
 
@@ -81,10 +82,12 @@ def line_stop_bands_at(frequencies: DataFrame, trips: DataFrame, stop_times: Dat
     return bands.where(c("stop_id") == stop_id)
 
 
-HOT_KEYS_PER_STOP_DAY = 32
+HOT_KEYS_PER_STOP = 20_000
+NETWORK_PARTS = 4096
 
 OUTPUT_FIELDS = ["trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
                  "predicted_seconds", "short_name", "long_name", "color"]
+BAND_FIELDS = [x for x in OUTPUT_FIELDS if x != "predicted_seconds"]
 
 
 def _in_service(days: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -112,25 +115,43 @@ def ranked_for_one(key: DataFrame, bands: DataFrame, calendar: DataFrame, limit:
 
 
 def ranked_for_keys(keys: DataFrame, bands: DataFrame, calendar: DataFrame,
-                    hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
+                    hot_threshold: int = HOT_KEYS_PER_STOP) -> DataFrame:
     """Ranked next departures for each distinct board key.
 
-    ``keys`` has the columns of :data:`KEY`. Calendar rows are matched per
-    service date, so a service listed twice doubles its candidates, as in the
-    plain departures-in-service join. A stop and service date asked for by
-    more than ``hot_threshold`` keys is answered from an indexed timeline of
-    that day's departures (work grows with departures plus requests); other
-    keys are answered from bounded per-key candidates. Both give the same board.
+    ``keys`` has the columns of :data:`KEY`. Keys and the compact schedule meet
+    once, in parts of the network that hold whole stops; each part returns only
+    its boards. A stop asked for by more than ``hot_threshold`` keys is spread
+    over the hours of the day: a key goes to its own hour, a band to every hour
+    that it still serves. A service listed twice in the calendar doubles its
+    departures, as in the plain departures-in-service join.
     """
+    stop = ["_category", "stop_id"]
     wanted = keys.where(c("k") > 0)
-    active = _in_service(wanted.select("_category", "service_date").distinct(), calendar)
-    stop_day = ["_category", "stop_id", "service_date"]
-    hot = (wanted.groupBy(*stop_day).agg(F.count(F.lit(1)).alias("_n"))
-           .where(c("_n") > F.lit(hot_threshold)).select(*stop_day))
-    cold_keys = wanted.join(hot, stop_day, "left_anti")
-    hot_keys = wanted.join(hot, stop_day, "left_semi")
-    return _ranked_by_candidates(cold_keys, bands, active).unionByName(
-        _ranked_by_timeline(hot_keys, hot, bands, active))
+    services = (_in_service(wanted.select("_category", "service_date").distinct(), calendar)
+                .groupBy("_category", "service_date").agg(F.collect_list("service_id").alias("services")))
+    hot = (wanted.groupBy(*stop).agg(F.count(F.lit(1)).alias("_n")).where(c("_n") > F.lit(hot_threshold))
+           .select(*stop, F.lit(True).alias("_hot")))
+    hour = F.when(c("_hot"), F.floor(c("now_seconds") / 3600)).otherwise(0).cast("int")
+    asked = (wanted.join(F.broadcast(services), ["_category", "service_date"]).join(F.broadcast(hot), stop, "left")
+             .select(*KEY, "services", hour.alias("_hour")))
+    s, e, h = c("start_seconds").cast("long"), c("end_seconds"), c("headway_secs")
+    checked = F.when(h <= 0, headway_guard(h, c("trip_id"))).otherwise(h)
+    last = s + (run_count(s, e, h) - 1) * h + c("offset_seconds")
+    served = F.when(c("_hot"), F.least(F.floor(last / 3600), F.lit(23))).otherwise(0).cast("int")
+    runs = (bands.withColumn("headway_secs", checked).where(band_is_valid(s, e, h) & (last >= 0))
+            .join(F.broadcast(hot), stop, "left")
+            .select(*stop, *BAND_FIELDS, (s + c("offset_seconds")).alias("first"), h.cast("long").alias("headway"),
+                    run_count(s, e, h).alias("runs"), F.explode(F.sequence(F.lit(0), served)).alias("_hour")))
+    part = F.pmod(F.hash(*stop, "_hour"), F.lit(NETWORK_PARTS)).alias("_part")
+    ranked = (asked.select("*", part).groupBy("_part").cogroup(runs.select("*", part).groupBy("_part"))
+              .applyInArrow(boards_of_part, _ranked_schema(asked, runs)))
+    return _finish(ranked)
+
+
+def _ranked_schema(asked: DataFrame, runs: DataFrame) -> T.StructType:
+    return T.StructType([*[T.StructField(x, asked.schema[x].dataType) for x in KEY],
+                         *[T.StructField(x, runs.schema[x].dataType) for x in BAND_FIELDS],
+                         T.StructField("predicted_seconds", T.LongType()), T.StructField("rank", T.LongType())])
 
 
 def _finish(rows: DataFrame) -> DataFrame:
@@ -138,77 +159,6 @@ def _finish(rows: DataFrame) -> DataFrame:
                        minutes_away(c("predicted_seconds"), c("now_seconds")).alias("minutes_away"))
 
 
-def _ranked_by_candidates(keys: DataFrame, bands: DataFrame, active: DataFrame) -> DataFrame:
-    wanted = keys.join(active, ["_category", "service_date"])
-    cand = wanted.join(bands, ["_category", "stop_id", "service_id"])
-    s, e, h, off = c("start_seconds"), c("end_seconds"), c("headway_secs"), c("offset_seconds")
-    n_first = F.greatest(F.lit(0).cast("long"), F.ceil((c("now_seconds") - off - s) / h).cast("long"))
-    n_max = F.floor((e - s) / h).cast("long")
-    guarded = cand.withColumn(
-        "_n0", F.when(h <= 0, headway_guard(h, c("trip_id")))
-        .when(s.isNotNull() & e.isNotNull() & h.isNotNull() & (e >= s), n_first))
-    live = guarded.where(c("_n0").isNotNull() & (c("_n0") <= n_max)) \
-        .withColumn("_first", s.cast("long") + c("_n0") * h + off)
-    # Pruning bound: the k-th smallest first departure among a key's rows. The
-    # k rows with the earliest first departures already give k candidates no
-    # later than it, so no row starting later, and no run after it, can make
-    # the board; rows tied at the bound are kept so tie-breaking stays exact.
-    # With fewer than k rows there is no bound: every row may give several runs.
-    by_first = Window.partitionBy(*KEY).orderBy("_first")
-    whole_key = Window.partitionBy(*KEY)
-    bounded = (live.withColumn("_pos", F.row_number().over(by_first))
-               .withColumn("_rows", F.count(F.lit(1)).over(whole_key))
-               .withColumn("_bound", F.when(c("_rows") >= c("k"),
-                                            F.max(F.when(c("_pos") <= c("k"), c("_first"))).over(whole_key)))
-               .where(c("_bound").isNull() | (c("_first") <= c("_bound"))))
-    last = F.least(n_max, c("_n0") + c("k") - 1, F.floor((c("_bound") - off - s) / h).cast("long"))
-    runs = bounded.select(
-        *KEY, "trip_id", "route_id", "service_id", "direction_id", "headsign", "stop_sequence",
-        "short_name", "long_name", "color", "start_seconds", "headway_secs", "offset_seconds",
-        F.explode(F.sequence(c("_n0"), F.greatest(last, c("_n0")))).alias("n"))
-    dated = runs.withColumn(
-        "predicted_seconds",
-        c("start_seconds").cast("long") + c("n") * c("headway_secs") + c("offset_seconds")
-    ).where(c("predicted_seconds") >= c("now_seconds"))
-    w = Window.partitionBy(*KEY).orderBy(*[c(x).asc_nulls_last() for x in RANK_ORDER])
-    ranked = dated.withColumn("rank", F.row_number().over(w)).where(c("rank") <= c("k"))
-    return _finish(ranked)
-
-
-def _ranked_by_timeline(keys: DataFrame, stop_days: DataFrame, bands: DataFrame, active: DataFrame) -> DataFrame:
-    # Every departure of a hot stop-day, numbered in board order. Departures
-    # at or after ``now`` form a suffix of that order, so a board is the k
-    # entries starting after the departures that leave before ``now``.
-    stop_day = ["_category", "stop_id", "service_date"]
-    rows = stop_days.join(active, ["_category", "service_date"]).join(bands, ["_category", "stop_id", "service_id"])
-    departures = _departures(rows, stop_day)
-    order = Window.partitionBy(*stop_day).orderBy(*[c(x).asc_nulls_last() for x in RANK_ORDER])
-    timeline = departures.select(*stop_day, *OUTPUT_FIELDS, F.row_number().over(order).alias("_idx"),
-                                 F.floor(c("predicted_seconds") / 60).cast("long").alias("_minute"))
-    # Departures before each minute of the day (requests fall in minutes 0 .. 1439).
-    bucket = F.least(F.greatest(c("_minute"), F.lit(-1)), F.lit(1440))
-    per_minute = timeline.groupBy(*stop_day, bucket.alias("_minute")).agg(F.count(F.lit(1)).alias("_m"))
-    dense = stop_days.select(*stop_day, F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(1440).cast("long")))
-                             .alias("_minute"))
-    before = Window.partitionBy(*stop_day).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (dense.join(per_minute, stop_day + ["_minute"], "left")
-              .select(*stop_day, "_minute", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_before"),
-                      F.sum("_m").over(Window.partitionBy(*stop_day)).alias("_total")))
-    keyed = keys.withColumn("_minute", F.floor(c("now_seconds") / 60).cast("long"))
-    same_minute = (keyed.join(timeline.select(*stop_day, "_minute", "predicted_seconds"), stop_day + ["_minute"])
-                   .where(c("predicted_seconds") < c("now_seconds"))
-                   .groupBy(*KEY).agg(F.count(F.lit(1)).alias("_within")))
-    starts = (keyed.join(prefix, stop_day + ["_minute"])
-              .join(same_minute, KEY, "left")
-              .select(*KEY, (c("_before") + F.coalesce("_within", F.lit(0)) + 1).alias("_start"), "_total")
-              .where(c("_start") <= c("_total")))
-    # A board ends with the day's departures, however many rows were asked for.
-    last = F.least(c("k") - 1, c("_total") - c("_start"))
-    wanted = starts.select(*KEY, "_start", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_j")) \
-        .select(*KEY, (c("_start") + c("_j")).alias("_idx"), (c("_j") + 1).alias("rank"))
-    return _finish(wanted.join(timeline, stop_day + ["_idx"]))
-
-
 def request_keys(requests: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Adds the board key to requests with ``category``, ``stop_id``, ``requested_at``, ``max_rows``."""
     local_date, _, seconds = local_parts(c("requested_at"), zone)
@@ -260,7 +210,7 @@ def classify_requests(requests: DataFrame, stations: DataFrame, zone: str = DEFA
 
 def next_departures_bulk(requests: DataFrame, bands: DataFrame, calendar: DataFrame,
                          stations: DataFrame, zone: str = DEFAULT_ZONE,
-                         hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
+                         hot_threshold: int = HOT_KEYS_PER_STOP) -> DataFrame:
     """Ranked next departures for every servable distinct request, tagged with its request_id."""
     ok = classify_requests(requests, stations, zone).where(c("status") == "ok")
     keys = ok.select(*KEY).distinct()
@@ -280,7 +230,7 @@ def _board_entries(ranked: DataFrame) -> DataFrame:
 
 
 def bulk_boards(requests: DataFrame, bands: DataFrame, calendar: DataFrame, stations: DataFrame,
-                zone: str = DEFAULT_ZONE, hot_threshold: int = HOT_KEYS_PER_STOP_DAY) -> DataFrame:
+                zone: str = DEFAULT_ZONE, hot_threshold: int = HOT_KEYS_PER_STOP) -> DataFrame:
     """One board per distinct request; non-servable requests carry their status and null board fields."""
     classified = classify_requests(requests, stations, zone)
     keys = classified.where(c("status") == "ok").select(*KEY).distinct()

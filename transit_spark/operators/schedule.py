@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.contracts import WEEKDAYS
@@ -63,10 +63,10 @@ def trip_origin(stop_times: DataFrame) -> DataFrame:
 
 def stop_offsets(stop_times: DataFrame) -> DataFrame:
     """Each stop visit's seconds after its trip's origin (the pattern a run repeats)."""
-    visits = stop_times.where(c("trip_id").isNotNull())
-    return (visits.join(trip_origin(stop_times), TRIP_KEY)
-            .select("_category", "trip_id", "stop_id", "stop_sequence", "route_id", "direction_id",
-                    (c("arrival_seconds") - c("origin_seconds")).alias("offset_seconds")))
+    visits = stop_times.where(c("_category").isNotNull() & c("trip_id").isNotNull())
+    origin = F.min("arrival_seconds").over(Window.partitionBy(*TRIP_KEY))
+    return visits.select("_category", "trip_id", "stop_id", "stop_sequence", "route_id", "direction_id",
+                         (c("arrival_seconds") - origin).alias("offset_seconds"))
 
 
 def expand_headways(frequencies: DataFrame) -> DataFrame:
