@@ -1,6 +1,7 @@
 """JSON documents round-trip exactly to the rows they were written from."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ def test_json_round_trip_keeps_nulls_and_text(spark):
          (2, "demo", "nowhere", dt.datetime(2024, 1, 8, 6, tzinfo=dt.timezone(dt.timedelta(hours=8))), 3, "web")],
         "request_id long, category string, stop_id string, requested_at timestamp, max_rows int, channel string")
     boards = B.bulk_boards(requests, bands, feed.dim_calendar, stations)
-    docs = json_export(spark, lines, stations, boards, tempfile.mkdtemp(prefix="json-"))
+    folder = tempfile.mkdtemp(prefix="json-")
+    docs = json_export(spark, lines, stations, boards, folder)
+    assert all(f.endswith(".json.gz") for r in ("lines", "stations", "boards") for f in os.listdir(f"{folder}/{r}") if f.startswith("part-"))
     for relation, source in (("lines", lines), ("stations", stations), ("boards", boards)):
         texts = docs.where(F.col("relation") == relation)
         assert texts.count() == source.count()

@@ -12,8 +12,11 @@ c = F.col
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """One JSON object per row with every column as a key; nulls are written, arrays stay arrays."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """One JSON object per row with every column as a key; nulls are written, arrays stay arrays.
+
+    Files are gzipped: the same keys and lines return in every document.
+    """
+    df.write.mode("overwrite").option("ignoreNullFields", "false").option("compression", "gzip").json(path)
 
 
 def json_export(spark: SparkSession, lines: DataFrame, stations: DataFrame, boards: DataFrame,
