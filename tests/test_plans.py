@@ -31,3 +31,15 @@ def test_no_cartesian_or_python(spark, root, name):
     text = plan(getattr(jobs, name)(spark, root))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, (name, bad)
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as for tables that are too large to be broadcast by their size."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_version_diff_shuffles_rows_only_by_value(spark, root, no_broadcast):
+    assert plan(jobs.feed_version_diff(spark, root)).count("SortMergeJoin") == 1
