@@ -43,3 +43,7 @@ def no_broadcast(spark):
 
 def test_version_diff_shuffles_rows_only_by_value(spark, root, no_broadcast):
     assert plan(jobs.feed_version_diff(spark, root)).count("SortMergeJoin") == 1
+
+
+def test_forecast_joins_no_grid_of_hours(spark, root, no_broadcast):
+    assert "Join" not in plan(jobs.request_demand_forecast(spark, root))

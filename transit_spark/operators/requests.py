@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.functions.clock import DEFAULT_ZONE, local_parts
@@ -68,31 +68,32 @@ def request_demand_forecast(requests: DataFrame, forecast_start: dt.date = dt.da
     Trained on local dates before ``forecast_start``. For each station, weekday
     and hour the forecast is the median of that cell's counts over the training
     weeks, zeros included (a median minimises absolute error; counts are sparse
-    and a single week is noisy). The dense training grid of (station, date,
-    hour) cells is generated per station with ``sequence``, not by a join.
+    and a single week is noisy). Zeros are counted by the calendar and never
+    become rows; a station's cells are one row until the forecast is written out.
     """
-    counts = hourly_counts(requests, zone)
-    train = counts.where(c("local_date") < F.lit(forecast_start))
-    first_day = train.groupBy("category", "stop_id").agg(F.min("local_date").alias("_first"))
     start = F.lit(forecast_start)
-    grid = first_day.select(
-        "category", "stop_id",
-        F.explode(F.sequence(c("_first"), F.date_sub(start, 1), F.expr("INTERVAL 1 DAY"))).alias("local_date"))
-    grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    filled = (grid.join(train, ["category", "stop_id", "local_date", "hour"], "left")
-              .select("category", "stop_id", F.weekday("local_date").alias("weekday"), "hour",
-                      F.coalesce("n", F.lit(0)).alias("n")))
-    profile = filled.groupBy("category", "stop_id", "weekday", "hour").agg(
-        F.percentile(c("n"), 0.5).alias("_median"))
-    horizon = first_day.select(
-        "category", "stop_id",
-        F.explode(F.sequence(start, F.date_add(start, horizon_days - 1), F.expr("INTERVAL 1 DAY"))).alias("local_date"))
-    horizon = horizon.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"),
-                             F.weekday("local_date").alias("weekday"))
-    return (horizon.join(profile, ["category", "stop_id", "weekday", "hour"], "left")
-            .select("category", "stop_id", "local_date", "hour",
-                    F.greatest(F.coalesce("_median", F.lit(0.0)), F.lit(0.0)).cast("double")
-                    .alias("predicted_requests")))
+    train = hourly_counts(requests, zone).where(c("local_date") < start)
+    slot = F.weekday("local_date") * 24 + c("hour")
+    cells = (train.groupBy("category", "stop_id", slot.alias("slot"))
+             .agg(F.sort_array(F.collect_list("n")).alias("counts"), F.min("local_date").alias("_first")))
+    stations = (cells.groupBy("category", "stop_id")
+                .agg(F.min("_first").alias("_first"), F.map_from_entries(F.collect_list(F.struct("slot", "counts"))).alias("cells")))
+    horizon = (stations.select("*", F.explode(F.sequence(start, F.date_add(start, horizon_days - 1), F.expr("INTERVAL 1 DAY")))
+                               .alias("local_date"))
+               .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    # Training dates with the weekday of the forecast date, from the station's first date on.
+    wait = F.pmod(F.weekday("local_date") - F.weekday("_first"), F.lit(7))
+    weeks = F.floor((F.date_diff(start, c("_first")) - 1 - wait) / 7).cast("int") + 1
+    seen = horizon.select("category", "stop_id", "local_date", "hour", weeks.alias("weeks"),
+                          F.try_element_at("cells", slot).alias("counts"))
+    return seen.select("category", "stop_id", "local_date", "hour", _median_with_zeros(c("counts"), c("weeks")).alias("predicted_requests"))
+
+
+def _median_with_zeros(counts: Column, size: Column) -> Column:
+    """Median of ``size`` values: the sorted ``counts`` and zeros; 0 without any."""
+    def value(index: Column) -> Column:
+        return F.coalesce(F.get(counts, (index - size + F.size(counts)).cast("int")), F.lit(0))
+    return (value(F.floor((size - 1) / 2)) + value(F.ceil((size - 1) / 2))) / F.lit(2.0)
 
 
 def request_waits(requests: DataFrame, stations: DataFrame, bands: DataFrame, calendar: DataFrame,
