@@ -288,7 +288,7 @@ def first_last_departures(spark: SparkSession, root: str, day: dt.date = DAY) ->
 
 def stop_headway_stats(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
     feed = _feed(spark, root)
-    return V.stop_headway_stats(V.departures_on(_plain_bands(feed), feed.dim_calendar, day))
+    return V.stop_headway_stats(V.departures_on(_plain_bands(feed), feed.dim_calendar, day, V.STOP_LINE))
 
 
 def approx_wait_quantiles(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:

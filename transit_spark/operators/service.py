@@ -52,6 +52,10 @@ def first_last_departures(departures: DataFrame) -> DataFrame:
                     format_hhmm(c("last_seconds")).alias("last_time")))
 
 
+STOP = ["_category", "stop_id"]
+STOP_LINE = [*STOP, "route_id", "direction_id"]
+
+
 def _gaps(departures: DataFrame, group: list[str]) -> DataFrame:
     # Distinct departure seconds per group (a partial aggregate before the
     # shuffle), then the difference to the previous distinct value.
@@ -63,20 +67,18 @@ def _gaps(departures: DataFrame, group: list[str]) -> DataFrame:
 
 def stop_headway_stats(departures: DataFrame) -> DataFrame:
     """Gaps between consecutive distinct departures per stop, line and direction."""
-    group = ["_category", "stop_id", "route_id", "direction_id"]
-    return (_gaps(departures, group).groupBy(*group)
+    return (_gaps(departures, STOP_LINE).groupBy(*STOP_LINE)
             .agg(F.count(F.lit(1)).alias("n_departures"), F.min("gap").alias("min_gap"),
                  F.max("gap").alias("max_gap"), F.avg("gap").alias("mean_gap")))
 
 
 def approx_wait_quantiles(departures: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th-percentile gap per stop over all lines, by ``percentile_approx`` (rank error 1/accuracy)."""
-    group = ["_category", "stop_id"]
-    gaps = _gaps(departures, group).where(c("gap").isNotNull())
+    gaps = _gaps(departures, STOP).where(c("gap").isNotNull())
     q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
-    return (gaps.groupBy(*group)
+    return (gaps.groupBy(*STOP)
             .agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q"))
-            .select(*group, "n_gaps", c("_q")[0].cast("long").alias("p50_gap"),
+            .select(*STOP, "n_gaps", c("_q")[0].cast("long").alias("p50_gap"),
                     c("_q")[1].cast("long").alias("p90_gap")))
 
 
@@ -108,9 +110,17 @@ def unserved_stations(stations: DataFrame, served: DataFrame) -> DataFrame:
     return ids.join(served, ["_category", "stop_id"], "left_anti")
 
 
-def departures_on(bands: DataFrame, calendar: DataFrame, day: dt.date) -> DataFrame:
-    """Departures in service on ``day`` expanded from the compact schedule."""
-    return expand_stop_bands(bands_in_service(bands, calendar, day))
+def departures_on(bands: DataFrame, calendar: DataFrame, day: dt.date, together: list[str] | None = None) -> DataFrame:
+    """Departures in service on ``day`` expanded from the compact schedule.
+
+    Rows with equal values of ``together`` share a task, so that what follows
+    groups by them without shuffling departures: only bands are shuffled.
+    """
+    active = bands_in_service(bands, calendar, day)
+    if together:
+        tasks = int(bands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        active = active.repartition(tasks, *together)
+    return expand_stop_bands(active)
 
 
 def stop_line_departures(departures: DataFrame) -> DataFrame:
