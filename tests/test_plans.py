@@ -49,7 +49,7 @@ def test_forecast_joins_no_grid_of_hours(spark, root, no_broadcast):
     assert "Join" not in plan(jobs.request_demand_forecast(spark, root))
 
 
-@pytest.mark.parametrize("name", ["stop_headway_stats"])
+@pytest.mark.parametrize("name", ["approx_wait_quantiles", "stop_headway_stats"])
 def test_gaps_shuffle_bands_and_not_departures(spark, root, name):
     above, runs, _ = plan(getattr(jobs, name)(spark, root)).partition("Generate explode")
     assert runs and "Exchange" not in above

@@ -293,7 +293,7 @@ def stop_headway_stats(spark: SparkSession, root: str, day: dt.date = DAY) -> Da
 
 def approx_wait_quantiles(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
     feed = _feed(spark, root)
-    return V.approx_wait_quantiles(V.departures_on(_plain_bands(feed), feed.dim_calendar, day))
+    return V.approx_wait_quantiles(V.departures_on(_plain_bands(feed), feed.dim_calendar, day, V.STOP))
 
 
 def busiest_stations(spark: SparkSession, root: str, day: dt.date = DAY, k: int = 10) -> DataFrame:
