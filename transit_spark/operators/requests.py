@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transit_spark.functions.clock import DEFAULT_ZONE, local_parts
-from transit_spark.operators.schedule import expand_stop_bands, weekday_flag
+from transit_spark.operators.board import KEY, ranked_for_keys
 from transit_spark.session import stored_once
 
 c = F.col
@@ -100,46 +100,22 @@ def request_waits(requests: DataFrame, stations: DataFrame, bands: DataFrame, ca
                   zone: str = DEFAULT_ZONE) -> DataFrame:
     """Seconds from each board request to the next departure on its service day, per station and hour of day.
 
-    ``bands`` is the compact schedule with known lines. Dates on which the same
-    services run share one timetable, so a stop's departures are generated once
-    for each of them. Requests and departures are then counted per second of the
-    day and matched by one pass back from the end of the day: however busy a stop
-    is, that pass has at most one row for each second. ``n_without`` counts the
-    requests after the last departure; they have no part in the waits. Requests
-    for unknown stations are left out, retries count once.
+    ``bands`` is the compact schedule with known lines. The next departure is a
+    board of one row, found where the stop's schedule is, so no departures are
+    listed beyond the stops' own tasks. Requests of one stop and second share it.
+    ``n_without`` counts the requests after the last departure; they have no part
+    in the waits. Requests for unknown stations are left out, retries count once.
     """
     date, _, seconds = local_parts(c("requested_at"), zone)
     stop = ["_category", "stop_id"]
     asked = (dedup_requests(requests)
-             .select(c("category").alias("_category"), "stop_id", date.alias("service_date"), seconds.alias("second"))
+             .select(c("category").alias("_category"), "stop_id", date.alias("service_date"), seconds.alias("now_seconds"))
              .join(stations.select(*stop).distinct(), stop, "left_semi")
-             .groupBy(*stop, "service_date", "second").agg(F.count(F.lit(1)).alias("n")))
-    asked = stored_once(asked, "asked")
-    timetables = stored_once(_timetables(asked.select("_category", "service_date").distinct(), calendar), "timetables")
-    keyed = (asked.join(timetables.drop("services"), ["_category", "service_date"], "left")
-             .groupBy(*stop, "timetable", "second").agg(F.sum("n").alias("n")))
-    running = (timetables.where(c("service_date") == c("timetable"))
-               .select("_category", "timetable", F.explode("services").alias("service_id")))
-    wanted = keyed.select(*stop, "timetable").distinct()
-    rows = bands.join(running, ["_category", "service_id"]).join(wanted, [*stop, "timetable"], "left_semi")
-    departures = (expand_stop_bands(rows, ["timetable"]).select(*stop, "timetable", c("predicted_seconds").alias("second"))
-                  .distinct())
-    # Later seconds first, so the least departure so far is the next one; one in the same second counts.
-    back = (Window.partitionBy(*stop, "timetable").orderBy(c("second").desc())
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    both = keyed.select(*stop, "timetable", c("second").cast("long").alias("second"), "n").unionByName(
-        departures.withColumn("n", F.lit(0).cast("long")))
-    wait = F.min(F.when(c("n") == 0, c("second"))).over(back) - c("second")
-    waits = both.select(*stop, "second", "n", wait.alias("wait")).where(c("n") > 0)
+             .groupBy(*stop, "service_date", "now_seconds").agg(F.count(F.lit(1)).alias("n")))
+    asked = stored_once(asked, "asked").withColumn("k", F.lit(1))
+    first = ranked_for_keys(asked.select(*KEY), bands, calendar).select(*KEY, "predicted_seconds")
+    waits = asked.join(first, KEY, "left").withColumn("wait", c("predicted_seconds") - c("now_seconds"))
     served = F.when(c("wait").isNotNull(), c("n"))
-    return (waits.groupBy(c("_category").alias("category"), "stop_id", F.floor(c("second") / 3600).cast("int").alias("hour"))
+    return (waits.groupBy(c("_category").alias("category"), "stop_id", F.floor(c("now_seconds") / 3600).cast("int").alias("hour"))
             .agg(F.sum("n").alias("n_requests"), F.sum(F.when(c("wait").isNull(), c("n")).otherwise(0)).alias("n_without"),
                  (F.sum(c("n") * c("wait")) / F.sum(served)).alias("mean_wait"), F.max("wait").alias("max_wait")))
-
-
-def _timetables(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Services running on each date, and the first of the dates that have the same ones as their ``timetable``."""
-    runs = weekday_flag(c("service_date")) & (c("start_date") <= c("service_date")) & (c("end_date") >= c("service_date"))
-    sets = (days.join(calendar, "_category").where(runs)
-            .groupBy("_category", "service_date").agg(F.sort_array(F.collect_set("service_id")).alias("services")))
-    return sets.withColumn("timetable", F.min("service_date").over(Window.partitionBy("_category", "services")))
