@@ -18,6 +18,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_paths_are_cut_finely_only_where_stops_can_lie(monkeypatch):
+    rng = np.random.default_rng(1)
+    path = np.cumsum(rng.normal(0, 0.004, (2, 120)), axis=1) + [[3.1], [101.6]]
+    stops = path[:, 5::8] + rng.normal(0, 0.0002, (2, 15))
+    located, interp = [], np.interp
+    monkeypatch.setattr(placement.np, "interp", lambda x, *a: located.append(np.size(x)) or interp(x, *a))
+    km, offset = placement.place_in_order(*path, *stops)
+    assert (np.diff(km) >= 0).all() and offset.max() < 0.2
+    assert sum(located) < 100_000
+
+
 def test_waits_list_no_departures_outside_the_stops_tasks(spark, monkeypatch):
     from transit_spark.operators import requests
 

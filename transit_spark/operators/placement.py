@@ -16,6 +16,9 @@ c = F.col
 # Allowed excess over the least possible sum of offsets: per stop, and as a share of the offset.
 SLACK_KM = 0.001
 SLACK_SHARE = 0.01
+# Least offsets are found this closely, and a leg may be longer than its ends tell by this factor.
+NEAR_KM = 0.0002
+UNEVEN = 1.25
 PLACED = StructType().add("shape_km", ArrayType(DoubleType())).add("offset_m", ArrayType(DoubleType()))
 
 
@@ -85,33 +88,45 @@ def place_in_order(path_lat: np.ndarray, path_lon: np.ndarray, lat: np.ndarray,
 
     The path is cut finely near stops and coarsely far from them, so that the
     cut nearest to an ideal place costs at most the allowed slack. The best cuts
-    then follow from the least sum of offsets up to each cut, stop by stop.
+    then follow from the least sum of offsets up to each cut, stop by stop. Legs
+    on which no stop can lie in a placement as good as the best one so far are
+    not cut further, so most of the work is near the places themselves.
     """
     path_lon = np.unwrap(path_lon, period=360)
     along = np.concatenate([[0.0], np.cumsum(_distance_km(path_lat[:-1], path_lon[:-1], path_lat[1:], path_lon[1:]))])
     if not len(lat):
         return np.empty(0), np.empty(0)
 
-    def offsets(cuts: np.ndarray, stop: int) -> np.ndarray:
-        return _distance_km(np.interp(cuts, along, path_lat), np.interp(cuts, along, path_lon), lat[stop], lon[stop])
+    stops = np.array(_on_unit_sphere(lat, lon))
+
+    def on_path(cuts: np.ndarray) -> np.ndarray:
+        return np.array(_on_unit_sphere(np.interp(cuts, along, path_lat), np.interp(cuts, along, path_lon)))
+
+    def offsets(cuts: np.ndarray) -> np.ndarray:
+        (x, y, z), (a, b, c) = on_path(cuts), stops[:, :, None]
+        return _arc_km(np.sqrt((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2))
 
     cuts = np.unique(along)
+    away = offsets(cuts)
     low, high = cuts[:-1], cuts[1:]
+    least = _least_offsets(low, high, away.min(axis=1), lambda at, stop: _arc_km(np.sqrt(((on_path(at) - stops[:, stop]) ** 2).sum(axis=0))))
     while len(low):
-        middle = (low + high) / 2
-        nearest = np.full(len(middle), np.inf)
-        for stop in range(len(lat)):
-            nearest = np.minimum(nearest, offsets(middle, stop))
+        middle, half = (low + high) / 2, (high - low) / 2
+        here = offsets(middle)
+        # An offset can exceed its least value by no more than the best placement so far does in all.
+        most = least + _least_sum(away) - least.sum() + 1e-9
+        possible = (here - UNEVEN * half <= most[:, None]).any(axis=0)
         # 0.8 leaves room for the uneven scale of long legs that are straight in degrees.
-        wide = (high - low) / 2 * (1 + SLACK_SHARE) > 0.8 * (SLACK_KM + SLACK_SHARE * nearest)
-        cuts = np.concatenate([cuts, middle[wide]])
+        wide = possible & (half * (1 + SLACK_SHARE) > 0.8 * (SLACK_KM + SLACK_SHARE * here.min(axis=0)))
+        cuts, away = np.concatenate([cuts, middle[wide]]), np.concatenate([away, here[:, wide]], axis=1)
+        order = np.argsort(cuts)
+        cuts, away = cuts[order], away[:, order]
         low, high = np.concatenate([low[wide], middle[wide]]), np.concatenate([middle[wide], high[wide]])
-    cuts.sort()
 
     best, chosen = np.zeros(len(cuts)), []
     numbers = np.arange(len(cuts), dtype=np.int32)
     for stop in range(len(lat)):
-        total = best + offsets(cuts, stop)
+        total = best + away[stop]
         best = np.minimum.accumulate(total)
         chosen.append(np.maximum.accumulate(np.where(total == best, numbers, 0)))
     at = len(cuts) - 1
@@ -122,6 +137,46 @@ def place_in_order(path_lat: np.ndarray, path_lon: np.ndarray, lat: np.ndarray,
     return km, _distance_km(np.interp(km, along, path_lat), np.interp(km, along, path_lon), lat, lon)
 
 
+def _on_unit_sphere(lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
+
+
+def _arc_km(chord: np.ndarray) -> np.ndarray:
+    """Great-circle distance of points on the unit sphere from the straight line between them."""
+    half = chord / 2
+    if half.max(initial=0) < 0.01:
+        # The series is exact to the last digits here and much faster.
+        square = half * half
+        return 2 * EARTH_RADIUS_KM * half * (1 + square * (1 / 6 + square * (3 / 40)))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half, 1.0))
+
+
+def _least_offsets(low: np.ndarray, high: np.ndarray, nearest: np.ndarray, offset) -> np.ndarray:
+    """A distance that each stop keeps from all legs, at most ``NEAR_KM`` below its least offset.
+
+    ``nearest`` is the least offset known so far, ``offset`` gives those of places and stops paired up.
+    """
+    stop = np.repeat(np.arange(len(nearest)), len(low))
+    low, high, nearest = np.tile(low, len(nearest)), np.tile(high, len(nearest)), nearest.copy()
+    while len(stop):
+        middle = (low + high) / 2
+        here = offset(middle, stop)
+        np.minimum.at(nearest, stop, here)
+        nearer = here - UNEVEN * (high - low) / 2 < nearest[stop] - NEAR_KM
+        low, high = np.concatenate([low[nearer], middle[nearer]]), np.concatenate([middle[nearer], high[nearer]])
+        stop = np.tile(stop[nearer], 2)
+    return np.maximum(0, nearest - NEAR_KM)
+
+
+def _least_sum(away: np.ndarray) -> float:
+    """Least sum of offsets over places that never go back; ``away`` has a row for each stop and a column for each cut."""
+    best = np.zeros(away.shape[1])
+    for offset in away:
+        best = np.minimum.accumulate(best + offset)
+    return best[-1]
+
+
 def _distance_km(lat1, lon1, lat2, lon2):
     lat1, lon1, lat2, lon2 = (np.radians(v) for v in (lat1, lon1, lat2, lon2))
     a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
