@@ -18,6 +18,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_visits_are_sorted_in_as_many_tasks_as_set(spark):
+    assert "REPARTITION_BY_NUM" in plan(timetable.filled_visits(times(spark)))
+
+
 def test_paths_are_cut_finely_only_where_stops_can_lie(monkeypatch):
     rng = np.random.default_rng(1)
     path = np.cumsum(rng.normal(0, 0.004, (2, 120)), axis=1) + [[3.1], [101.6]]

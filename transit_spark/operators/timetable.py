@@ -16,15 +16,18 @@ def filled_visits(stop_times: DataFrame) -> DataFrame:
     A blank arrival takes the least time listed at its own sequence; failing
     that, a time between the nearest timed sequences before and after, in equal
     steps per distinct sequence, rounded down. It stays blank if either side
-    has none or its sequence is null. Repeated rows are kept.
+    has none or its sequence is null. Repeated rows are kept. The rows are dealt
+    out by trip to a fixed number of tasks: small as they are when shuffled, they
+    take much memory when sorted.
     """
+    tasks = int(stop_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     trip = Window.partitionBy(*TRIP_KEY)
     forth, back = trip.orderBy("stop_sequence"), trip.orderBy(c("stop_sequence").desc())
     so_far = Window.unboundedPreceding, Window.currentRow
     timed = c("stop_sequence").isNotNull() & c("arrival_seconds").isNotNull()
     ranked = stop_times.where(c("trip_id").isNotNull()).select(
-        *TRIP_KEY, "stop_id", "stop_sequence", "arrival_seconds",
-        F.min("arrival_seconds").over(trip).alias("origin_seconds"), F.dense_rank().over(forth).alias("_step"))
+        *TRIP_KEY, "stop_id", "stop_sequence", "arrival_seconds").repartition(tasks, *TRIP_KEY).select(
+        "*", F.min("arrival_seconds").over(trip).alias("origin_seconds"), F.dense_rank().over(forth).alias("_step"))
     # The greatest struct is the nearest earlier step and, within it, the least arrival.
     before = F.max(F.when(timed, F.struct("_step", (-c("arrival_seconds")).alias("late")))).over(forth.rangeBetween(*so_far))
     after = F.min(F.when(timed, F.struct("_step", c("arrival_seconds").alias("at")))).over(back.rangeBetween(*so_far))
