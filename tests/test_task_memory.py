@@ -18,6 +18,21 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_references_are_counted_before_they_are_shuffled(spark):
+    def table(rows, *columns):
+        return spark.createDataFrame(rows, ", ".join(f"{x} string" for x in ("_category", *columns)))
+
+    found = quality.orphan_references(
+        table([("f", "R1", "L1")], "route_id", "short_name"), table([("f", "A"), ("g", "C")], "stop_id"), table([], "service_id"),
+        table([("f", "T1", "R1", None, "S")], "trip_id", "route_id", "service_id", "shape_id"), times(spark),
+        table([("f", "T1"), ("f", "T3"), ("f", "T3")], "trip_id"), table([], "shape_id"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("f", "stop_time_trip", "T2", 1), ("f", "stop_time_stop", "B", 2), ("f", "stop_time_stop", "C", 2),
+        ("f", "stop_time_line", "L9", 1), ("f", "trip_shape", "S", 1), ("f", "frequency_trip", "T3", 2)}
+    # A join would be moved below the count and sort every row of a common value together.
+    assert "Join" not in plan(found)
+
+
 def test_visits_are_sorted_in_as_many_tasks_as_set(spark):
     assert "REPARTITION_BY_NUM" in plan(timetable.filled_visits(times(spark)))
 

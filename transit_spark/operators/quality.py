@@ -60,27 +60,38 @@ def duplicate_keys(snapshots: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(check: str, referring: DataFrame, ref_col: str, target: DataFrame, target_col: str) -> DataFrame:
-    # Referring rows are counted per value before the anti-join, so only distinct values are shuffled.
-    counted = (referring.where(c(ref_col).isNotNull())
-               .groupBy("_category", c(ref_col).alias("value")).agg(F.count(F.lit(1)).alias("n_rows")))
-    keys = target.where(c(target_col).isNotNull()).select("_category", c(target_col).alias("value")).distinct()
-    return counted.join(keys, ["_category", "value"], "left_anti").select(
-        "_category", F.lit(check).alias("check"), "value", "n_rows")
+# References by check: the referring table and column, and the table and column that they name.
+REFERENCES = {
+    "stop_time_trip": ("stop_times", "trip_id", "trips", "trip_id"),
+    "stop_time_stop": ("stop_times", "stop_id", "stops", "stop_id"),
+    "stop_time_line": ("stop_times", "route_id", "routes", "short_name"),
+    "trip_route": ("trips", "route_id", "routes", "route_id"),
+    "trip_service": ("trips", "service_id", "calendar", "service_id"),
+    "trip_shape": ("trips", "shape_id", "shapes", "shape_id"),
+    "frequency_trip": ("frequencies", "trip_id", "trips", "trip_id"),
+}
 
 
 def orphan_references(routes: DataFrame, stops: DataFrame, calendar: DataFrame, trips: DataFrame,
                       stop_times: DataFrame, frequencies: DataFrame, shapes: DataFrame) -> DataFrame:
-    """References in a feed's typed tables that point at nothing in the same feed."""
-    return reduce(DataFrame.unionByName, [
-        _orphans("stop_time_trip", stop_times, "trip_id", trips, "trip_id"),
-        _orphans("stop_time_stop", stop_times, "stop_id", stops, "stop_id"),
-        _orphans("stop_time_line", stop_times, "route_id", routes, "short_name"),
-        _orphans("trip_route", trips, "route_id", routes, "route_id"),
-        _orphans("trip_service", trips, "service_id", calendar, "service_id"),
-        _orphans("trip_shape", trips, "shape_id", shapes, "shape_id"),
-        _orphans("frequency_trip", frequencies, "trip_id", trips, "trip_id"),
-    ])
+    """References in a feed's typed tables that point at nothing in the same feed.
+
+    Referring and defining rows of a value are counted together, each table in
+    one pass. Rows are counted before they are shuffled, so a value that many
+    rows name costs no more than any other.
+    """
+    tables = {"routes": routes, "stops": stops, "calendar": calendar, "trips": trips, "stop_times": stop_times,
+              "frequencies": frequencies, "shapes": shapes}
+    parts = []
+    for name, table in tables.items():
+        uses = [(check, column, 1, 0) for check, (source, column, _, _) in REFERENCES.items() if source == name]
+        uses += [(check, column, 0, 1) for check, (_, _, target, column) in REFERENCES.items() if target == name]
+        values = F.array(*[F.struct(F.lit(check).alias("check"), c(column).alias("value"), F.lit(refers).alias("refers"),
+                                    F.lit(defines).alias("defines")) for check, column, refers, defines in uses])
+        parts.append(table.select("_category", F.inline(values)).where(c("value").isNotNull()))
+    return (reduce(DataFrame.unionByName, parts).groupBy("_category", "check", "value")
+            .agg(F.sum("refers").alias("n_rows"), F.max("defines").alias("_defined"))
+            .where(c("_defined") == 0).select("_category", "check", "value", "n_rows"))
 
 
 def _counts(df: DataFrame, anomaly: str, n: str = "n") -> DataFrame:
@@ -130,7 +141,6 @@ def _band_pairs(valid: DataFrame) -> DataFrame:
         .groupBy(*key).agg(F.sum("touching").alias("touching"), F.sum("overlap").alias("overlap"))
 
 
-
 def trip_time_anomalies(stop_times: DataFrame) -> DataFrame:
     """Per trip, rows with blank times, repeated sequences, times running backwards, or departing before arriving."""
     st = stop_times.where(c("trip_id").isNotNull())
