@@ -18,6 +18,15 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_trip_anomalies_need_one_shuffle(spark):
+    found = quality.trip_time_anomalies(times(spark))
+    shuffles = plan(found)
+    assert shuffles.count("Exchange hashpartitioning") == 1 and "REPARTITION_BY_NUM" in shuffles
+    assert {tuple(r) for r in found.collect()} == {
+        ("f", "T1", "null_time", 1), ("f", "T1", "repeated_sequence", 2), ("f", "T1", "time_decreases", 1),
+        ("f", "T1", "departs_before_arrival", 1)}
+
+
 def test_references_are_counted_before_they_are_shuffled(spark):
     def table(rows, *columns):
         return spark.createDataFrame(rows, ", ".join(f"{x} string" for x in ("_category", *columns)))

@@ -142,24 +142,25 @@ def _band_pairs(valid: DataFrame) -> DataFrame:
 
 
 def trip_time_anomalies(stop_times: DataFrame) -> DataFrame:
-    """Per trip, rows with blank times, repeated sequences, times running backwards, or departing before arriving."""
-    st = stop_times.where(c("trip_id").isNotNull())
-    simple = st.groupBy("_category", "trip_id").agg(
-        F.sum(F.when(c("arrival_seconds").isNull(), 1).otherwise(0)).alias("null_time"),
-        F.sum(F.when(c("departure_seconds") < c("arrival_seconds"), 1).otherwise(0)).alias("departs_before_arrival"))
-    repeated = (st.groupBy("_category", "trip_id", "stop_sequence").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy("_category", "trip_id").agg(F.sum(c("_n") - 1).alias("n")))
-    # Greatest arrival among rows with a smaller sequence: the running maximum
-    # of per-sequence maxima, taken over the rows before each sequence.
-    per_seq = (st.where(c("stop_sequence").isNotNull())
-               .groupBy("_category", "trip_id", "stop_sequence")
-               .agg(F.max("arrival_seconds").alias("_seq_max")))
-    w = Window.partitionBy("_category", "trip_id").orderBy("stop_sequence") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_seq.select("_category", "trip_id", "stop_sequence", F.max("_seq_max").over(w).alias("_prior_max"))
-    decreases = (st.join(prior, ["_category", "trip_id", "stop_sequence"])
-                 .groupBy("_category", "trip_id")
-                 .agg(F.sum(F.when(c("arrival_seconds") < c("_prior_max"), 1).otherwise(0)).alias("n")))
-    return reduce(DataFrame.unionByName, [
-        _counts(simple, "null_time", "null_time"), _counts(repeated, "repeated_sequence"),
-        _counts(decreases, "time_decreases"), _counts(simple, "departs_before_arrival", "departs_before_arrival")])
+    """Per trip, rows with blank times, repeated sequences, times running backwards, or departing before arriving.
+
+    One pass over each trip's rows in sequence order finds all of them. The rows
+    are dealt out by trip to a fixed number of tasks: small as they are when
+    shuffled, they take much memory when sorted.
+    """
+    tasks = int(stop_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trip = Window.partitionBy("_category", "trip_id")
+    order, arrival = c("stop_sequence").cast("long"), c("arrival_seconds")
+    row = F.row_number().over(trip.orderBy(order))
+    repeats = (row > 1) & F.lag(order).over(trip.orderBy(order)).eqNullSafe(order)
+    # Greatest arrival among rows with a smaller sequence.
+    before = F.max(F.when(order.isNotNull(), arrival)).over(trip.orderBy(order).rangeBetween(Window.unboundedPreceding, -1))
+    found = {"null_time": arrival.isNull(), "repeated_sequence": c("_repeats"),
+             "time_decreases": order.isNotNull() & (arrival < c("_before")),
+             "departs_before_arrival": c("departure_seconds") < arrival}
+    rows = (stop_times.where(c("trip_id").isNotNull())
+            .select("_category", "trip_id", "stop_sequence", "arrival_seconds", "departure_seconds")
+            .repartition(tasks, "_category", "trip_id").select("*", repeats.alias("_repeats"), before.alias("_before")))
+    counts = rows.groupBy("_category", "trip_id").agg(*[F.count_if(test).alias(name) for name, test in found.items()])
+    anomalies = F.array(*[F.struct(F.lit(name).alias("anomaly"), c(name).alias("n")) for name in found])
+    return counts.select("_category", "trip_id", F.inline(anomalies)).where(c("n") > 0)
