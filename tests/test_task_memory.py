@@ -18,6 +18,17 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stop_times_of_a_busy_line_can_be_spread(spark):
+    lines = spark.createDataFrame([("f", "R1", "L1"), ("f", "R2", "L2"), ("f", "R3", None)],
+                                  "_category string, route_id string, short_name string")
+    pairs = network.route_stops(lines, times(spark))
+    assert sorted(map(tuple, pairs.collect()), key=str) == sorted(
+        [("f", "R1", "L1", x) for x in "ABBCC"] + [("f", "R2", "L2", None), ("f", "R3", None, None)], key=str)
+    # In an outer join that keeps the lines, all stop times of one line are sorted in one task.
+    tree = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join Inner" in tree
+
+
 def test_trip_anomalies_need_one_shuffle(spark):
     found = quality.trip_time_anomalies(times(spark))
     shuffles = plan(found)

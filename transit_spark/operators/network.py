@@ -17,13 +17,18 @@ def route_stops(routes: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Every line paired with the stops its stop times visit.
 
     Stop times name a line by its *short name*; a line with no match keeps one
-    row with a null stop. Repeats on either side multiply.
+    row with a null stop. Repeats on either side multiply. Lines without a match
+    are added apart, so that the join is an inner one: a busy line's stop times
+    then need not be sorted in one task.
     """
     visits = stop_times.select("_category", c("route_id").alias("_line"), "stop_id")
     lines = routes.select("_category", "route_id", "short_name")
     cond = (lines["_category"] == visits["_category"]) & (lines["short_name"] == visits["_line"])
-    return (lines.join(visits, cond, "left")
-            .select(lines["_category"], lines["route_id"], lines["short_name"], visits["stop_id"]))
+    served = visits.join(lines, cond).select(lines["_category"], lines["route_id"], lines["short_name"], visits["stop_id"])
+    named = visits.groupBy("_category", "_line").agg(F.count(F.lit(1)).alias("_n"))
+    unserved = (lines.join(named, (lines["_category"] == named["_category"]) & (lines["short_name"] == named["_line"]), "left")
+                .where(named["_n"].isNull()).select(lines["*"], F.lit(None).cast("string").alias("stop_id")))
+    return served.unionByName(unserved)
 
 
 def _line_stop_pairs(stop_times: DataFrame) -> DataFrame:
