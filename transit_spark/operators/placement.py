@@ -48,11 +48,12 @@ def stops_along_shapes(trips: DataFrame, stop_times: DataFrame, stops: DataFrame
                .agg(F.array_sort(F.collect_list(F.struct("stop_sequence", "stop_id", "at"))).alias("stops")))
     paths = (shapes.where(c("shape_id").isNotNull()).groupBy("_category", "shape_id")
              .agg(F.array_sort(F.collect_set(F.struct("pt_sequence", "lat", "lon"))).alias("points")))
-    # Placing is long work on few bytes, so the rows are spread by count and not by size.
+    # Placing is long work on few bytes, so the rows are spread by count and not by size. They are dealt in turn,
+    # as rows that a join already dealt out by the same columns would stay in its few partitions.
     tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (known.select("_category", "shape_id", "pattern").distinct()
               .join(located, ["_category", "pattern"]).join(paths, ["_category", "shape_id"], "left")
-              .repartition(tasks, "_category", "shape_id", "pattern")
+              .repartition(tasks)
               .withColumn("placed", _place_all("stops.stop_sequence", "stops.at.lat", "stops.at.lon",
                                                "points.pt_sequence", "points.lat", "points.lon"))
               .select("_category", "shape_id", "pattern", "placed", F.posexplode("stops").alias("i", "stop"))
