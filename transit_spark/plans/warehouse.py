@@ -18,7 +18,7 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_spark.contracts import COLUMNS, TABLES, raw_schema, raw_table_name
@@ -99,7 +99,9 @@ def snapshot_violations(feed: Feed, limit: int = 20) -> list:
     for table, columns in TYPED_COLUMNS.items():
         checks = F.array(*[F.struct(F.lit(f"{table}.{name}").alias("column"), c(name).alias("value"),
                                     is_valid(c(name), kind).alias("ok")) for name, kind in columns])
-        parts.append(feed.snapshot(table).select("_category", F.inline(checks))
+        # Most rows have no such value and are passed over before any cells are made.
+        faulty = reduce(Column.__or__, [~is_valid(c(name), kind) for name, kind in columns])
+        parts.append(feed.snapshot(table).where(faulty).select("_category", F.inline(checks))
                      .where(c("value").isNotNull() & ~c("ok")))
     return reduce(DataFrame.unionByName, parts).limit(limit).collect()
 
